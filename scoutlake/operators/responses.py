@@ -128,14 +128,22 @@ def parse_scores(calls: DataFrame) -> DataFrame:
     )
 
 
-def extraction_case(modes: dict[str, str], preset: str = "preset", text: Column | None = None) -> Column:
-    """Extract with each preset's own mode (default 'strict')."""
-    expr = None
-    for name, mode in sorted(modes.items()):
-        e = jsonx.extract(text, mode or "strict")
-        expr = F.when(F.col(preset) == name, e) if expr is None else expr.when(F.col(preset) == name, e)
-    strict = jsonx.extract(text, "strict")
-    return strict if expr is None else expr.otherwise(strict)
+def extraction_mode(modes: dict[str, str], preset: str = "preset") -> Column:
+    """The extraction mode of each row's preset ('strict' when unknown)."""
+    if not modes:
+        return F.lit("strict")
+    m = F.create_map(*[x for k, v in sorted(modes.items()) for x in (F.lit(k), F.lit(v or "strict"))])
+    return F.coalesce(F.try_element_at(m, F.col(preset)), F.lit("strict"))
+
+
+def extract_by_mode(text: str, mode: str) -> Column:
+    """Extract with the mode held in a column; each mode's expression is
+    evaluated only for its own rows."""
+    return (
+        F.when(F.col(mode) == "balanced", jsonx.extract(text, "balanced"))
+        .when(F.col(mode) == "outer", jsonx.extract(text, "outer"))
+        .otherwise(jsonx.extract(text, "strict"))
+    )
 
 
 def extraction_modes(presets: DataFrame, max_presets: int = 10_000) -> dict[str, str]:
@@ -163,7 +171,9 @@ def parse_research_responses(calls: DataFrame, modes: dict[str, str]) -> DataFra
     )), "")
     ot = env["output_text"]
     text = F.when(ot.isNotNull() & (ot != ""), ot).otherwise(F.nullif(message_text, F.lit("")))
-    parsed = extraction_case(modes, "preset", text)
+    c = c.withColumns({"_text": text, "_mode": extraction_mode(modes, "preset")})
+    c = c.withColumn("_parsed", extract_by_mode("_text", "_mode"))
+    text, parsed = F.col("_text"), F.col("_parsed")
     answer = F.from_json(parsed, ANSWER)
     kind = (
         F.when(transport, F.lit("transport"))
