@@ -34,7 +34,7 @@ def explode_findings(results: DataFrame, parent: Sequence[str] | None = None) ->
     exploded = results.select(*parent, F.posexplode_outer("findings").alias("_pos", "_f"))
     return exploded.select(
         *parent,
-        F.when(F.col("_f").isNull(), F.lit(0)).otherwise(F.col("_pos") + 1).cast("int").alias("finding_pos"),
+        F.coalesce(F.col("_pos") + 1, F.lit(0)).cast("int").alias("finding_pos"),
         *[F.col("_f")[c].alias(c) for c in FINDING_FIELDS],
     )
 
@@ -44,7 +44,7 @@ def explode_scored_findings(results: DataFrame) -> DataFrame:
     presence; an attempt without findings gives one row numbered 1 with adoption
     false and its reason (default 'no_evidence')."""
     e = results.select("seq", "no_finding_reason", F.posexplode_outer("findings").alias("_pos", "_f"))
-    has = F.col("_f").isNotNull()
+    has = F.col("_pos").isNotNull()
     return e.select(
         "seq",
         F.when(has, F.col("_pos") + 1).otherwise(F.lit(1)).cast("int").alias("finding_number"),
