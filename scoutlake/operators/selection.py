@@ -17,10 +17,12 @@ from scoutlake.operators.ordered import positions
 WINDOW_LIMIT_MAX = 1000
 
 
-def company_keys(companies: DataFrame) -> DataFrame:
+def company_keys(companies: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Company lines with an integer key (trimmed, all ASCII digits) as rcid,
-    the last line per key winning."""
-    keyed = companies.withColumn("rcid", digits_key("rcid")).filter(F.col("rcid").isNotNull())
+    the last line per key winning.  Only ``columns`` are carried (all by
+    default), so long text columns that are not needed are never read."""
+    cols = [c for c in (columns if columns is not None else companies.columns) if c not in ("seq", "rcid")]
+    keyed = companies.select("seq", digits_key("rcid").alias("rcid"), *cols).filter(F.col("rcid").isNotNull())
     return last_per_key(keyed, ["rcid"])
 
 
@@ -38,7 +40,7 @@ def select_candidates(scores: DataFrame, companies: DataFrame, min_priority: int
     """Companies whose last qualifying score reaches the threshold, with their
     metadata.  Both sides are reduced to one row per key before the join."""
     q = qualifying_scores(scores, min_priority, tag).drop("seq")
-    c = company_keys(companies).select("rcid", "name", "homepage_url", "short_description", "category_list")
+    c = company_keys(companies, ["name", "homepage_url", "short_description", "category_list"]).drop("seq")
     return q.join(c, "rcid", "inner").select(
         "rcid", "name", "homepage_url", "short_description", "research_priority_score",
         F.coalesce("online_presence_score", F.lit(0)).alias("online_presence_score"), "category_list",
@@ -148,10 +150,14 @@ def valid_companies(companies: DataFrame) -> DataFrame:
     return validate_companies(companies).filter("valid")
 
 
-def valid_company_keys(companies: DataFrame) -> DataFrame:
-    """Valid lines, last line per trimmed key (kept as text)."""
-    v = valid_companies(companies).withColumn("rcid", strip_ws("rcid"))
-    return last_per_key(v, ["rcid"])
+def valid_company_keys(companies: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Valid lines, last line per trimmed key (kept as text), carrying
+    ``name_clean`` and the given columns (all by default)."""
+    keep = list(columns) if columns is not None else companies.columns
+    need = list(dict.fromkeys(["seq", "rcid", "name", "cb_url", "homepage_url", *keep]))
+    v = valid_companies(companies.select(*need)).withColumn("rcid", strip_ws("rcid"))
+    out = [c for c in dict.fromkeys(["seq", "rcid", "name_clean", *keep])]
+    return last_per_key(v.select(*out), ["rcid"])
 
 
 def find_companies(companies: DataFrame, pattern: str | None = "labs", rcid: str | None = None) -> DataFrame:

@@ -164,7 +164,7 @@ def assign_batches(spark: SparkSession, tables_dir: str, size: int = 200) -> Dat
 def build_search_requests(spark: SparkSession, tables_dir: str, template_id: str = "search_v1") -> DataFrame:
     """One search request per valid company."""
     companies, templates = load(spark, tables_dir, "companies", "prompt_templates")
-    return requests.build_search_requests(selection.valid_company_keys(companies), template_body(templates, template_id))
+    return requests.build_search_requests(selection.valid_company_keys(companies, []), template_body(templates, template_id))
 
 
 def render_prompts(spark: SparkSession, tables_dir: str, template_id: str = "research_v1") -> DataFrame:
@@ -177,13 +177,13 @@ def build_tier_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quick, deeper and full tier prompts for every valid company."""
     companies, templates = load(spark, tables_dir, "companies", "prompt_templates")
     bodies = {r["template_id"]: r["body"] for r in templates.filter(F.col("stage") == "tier").limit(100).collect()}
-    return requests.build_tier_prompts(selection.valid_company_keys(companies), bodies)
+    return requests.build_tier_prompts(selection.valid_company_keys(companies, ["name", "homepage_url", "short_description"]), bodies)
 
 
 def probe_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Homepage probes of valid companies from recorded site calls."""
     companies, calls = load(spark, tables_dir, "companies", "provider_calls")
-    return _probe_sites(selection.valid_company_keys(companies), calls)
+    return _probe_sites(selection.valid_company_keys(companies, ["homepage_url"]), calls)
 
 
 # ---------------------------------------------------------------- search log
@@ -226,9 +226,9 @@ def route_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every score row with company metadata ('' when unmatched)."""
     scores, companies = load(spark, tables_dir, "score_log", "companies")
-    meta = selection.company_keys(companies).select(
-        "rcid", "short_description", "category_list", "category_groups_list", "homepage_url", "founded_date",
-        F.lit(True).alias("matched"))
+    meta = selection.company_keys(
+        companies, ["short_description", "category_list", "category_groups_list", "homepage_url", "founded_date"]
+    ).drop("seq").withColumn("matched", F.lit(True))
     j = scores.select("seq", "rcid", "name").join(meta, "rcid", "left")
     blank = ["short_description", "category_list", "category_groups_list", "homepage_url", "founded_date"]
     return j.select("seq", "rcid", "name", F.coalesce("matched", F.lit(False)).alias("matched"),

@@ -91,8 +91,8 @@ def search_wide_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 def enriched_score_export(spark: SparkSession, tables_dir: str, tag: str = "v1", out_dir: str | None = None) -> DataFrame:
     """Score rows of a tag with company metadata, sanitized, 11 columns."""
     scores, companies = load(spark, tables_dir, "score_log", "companies")
-    meta = selection.company_keys(companies).select(
-        "rcid", "short_description", "category_list", "category_groups_list", "homepage_url", "founded_date")
+    meta = selection.company_keys(
+        companies, ["short_description", "category_list", "category_groups_list", "homepage_url", "founded_date"]).drop("seq")
     j = scores.filter(F.col("tag") == tag).join(meta, "rcid", "left")
     text = ["short_description", "category_list", "category_groups_list", "homepage_url", "founded_date"]
     rows = j.select(

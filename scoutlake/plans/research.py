@@ -150,7 +150,7 @@ def tiered_research(spark: SparkSession, tables_dir: str) -> DataFrame:
     cost at the presets' unit costs, and the last answer's findings."""
     companies, calls, presets = load(spark, tables_dir, "companies", "provider_calls", "presets")
     chain = tier_chain(presets)
-    base = selection.valid_company_keys(companies).select(
+    base = selection.valid_company_keys(companies, []).select(
         F.col("rcid").cast("long").alias("rcid"), F.col("name_clean").alias("name"))
     parsed = responses.parse_tier_responses(latest_calls(calls, "tier", by_preset=True))
     state = base.select(
