@@ -46,9 +46,12 @@ def candidate(text, mode: str) -> Column:
         last = F.length(t) - F.instr(F.reverse(t), "}") + 1
         return F.when((start > 0) & (F.instr(t, "}") > 0) & (last > start), F.substring(t, start, last - start + 1))
     if mode == "balanced":
+        # When the first '{' to the last '}' is already one valid object, it is
+        # also the first balanced object, and the character scan is skipped.
+        outer = candidate(t, "outer")
         rest = F.substring(t, start, 1 << 30)
         end = balanced_end(rest)
-        return F.when((start > 0) & (end > 0), F.substring(rest, 1, end))
+        return F.when(is_json_object(outer), outer).when((start > 0) & (end > 0), F.substring(rest, 1, end))
     raise ValueError(f"unknown extraction mode {mode!r}")
 
 

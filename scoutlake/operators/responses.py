@@ -51,9 +51,11 @@ def chat_content(body: str = "body") -> Column:
 
 def parse_search_responses(calls: DataFrame) -> DataFrame:
     """Typed hits with defaults, the hit count, the answer and the raw body."""
-    c = calls.filter(F.col("service") == "search")
-    failed = call_failed() | ~jsonx.is_json_object(F.col("body"))
-    env = F.from_json(F.col("body"), SEARCH_BODY)
+    c = calls.filter(F.col("service") == "search").withColumns({
+        "_failed": call_failed() | ~jsonx.is_json_object(F.col("body")),
+        "_env": F.from_json(F.col("body"), SEARCH_BODY),
+    })
+    failed, env = F.col("_failed"), F.col("_env")
     hits = F.transform(
         F.coalesce(env["results"], F.array().cast("array<struct<title:string,url:string,content:string,score:double>>")),
         lambda h: F.struct(
@@ -102,13 +104,15 @@ def parse_scores(calls: DataFrame) -> DataFrame:
 
     The content of the first choice must be one JSON object (a code fence or
     prose around it is a failure).  A failure gives scores 0 and ''."""
-    c = calls.filter(F.col("service") == "score")
-    content = chat_content()
-    body_ok = jsonx.is_json_object(F.col("body"))
-    content_ok = jsonx.is_json_object(content)
-    v = F.try_parse_json(F.when(body_ok & content_ok, content))
+    c = calls.filter(F.col("service") == "score").withColumn("_content", chat_content())
+    c = c.withColumns({"_body_ok": jsonx.is_json_object(F.col("body")), "_content_ok": jsonx.is_json_object(F.col("_content"))})
+    body_ok, content_ok = F.col("_body_ok"), F.col("_content_ok")
+    c = c.withColumn("_v", F.try_parse_json(F.when(body_ok & content_ok, F.col("_content"))))
+    v = F.col("_v")
     presence, bad_p = _int_score(v, "online_presence_score")
     priority, bad_r = _int_score(v, "research_priority_score")
+    c = c.withColumns({"_p": presence, "_bad_p": bad_p, "_r": priority, "_bad_r": bad_r})
+    presence, priority, bad_p, bad_r = F.col("_p"), F.col("_r"), F.col("_bad_p"), F.col("_bad_r")
     failed = call_failed() | ~body_ok | ~content_ok | v.isNull() | bad_p | bad_r
     reasoning = F.coalesce(F.try_variant_get(v, "$.reasoning", "string"), F.lit(""))
     error = (
@@ -157,9 +161,11 @@ def extraction_modes(presets: DataFrame, max_presets: int = 10_000) -> dict[str,
 def parse_research_responses(calls: DataFrame, modes: dict[str, str]) -> DataFrame:
     """Ids, tokens, cost and citations first (failures keep them), then the
     answer text, the error kind, a preview and the findings."""
-    c = calls.filter(F.col("service") == "research")
-    transport = call_failed() | ~jsonx.is_json_object(F.col("body"))
-    env = F.from_json(F.col("body"), RESEARCH_BODY)
+    c = calls.filter(F.col("service") == "research").withColumns({
+        "_transport": call_failed() | ~jsonx.is_json_object(F.col("body")),
+        "_env": F.from_json(F.col("body"), RESEARCH_BODY),
+    })
+    transport, env = F.col("_transport"), F.col("_env")
     out = F.coalesce(env["output"], F.array().cast("array<struct<type:string, content:array<struct<text:string>>, results:array<struct<url:string>>>>"))
     citations = F.flatten(F.transform(
         F.filter(out, lambda o: o["type"] == "search_results"),
@@ -174,13 +180,16 @@ def parse_research_responses(calls: DataFrame, modes: dict[str, str]) -> DataFra
     c = c.withColumns({"_text": text, "_mode": extraction_mode(modes, "preset")})
     c = c.withColumn("_parsed", extract_by_mode("_text", "_mode"))
     text, parsed = F.col("_text"), F.col("_parsed")
-    answer = F.from_json(parsed, ANSWER)
+    c = c.withColumn("_answer", F.from_json(parsed, ANSWER))
+    answer = F.col("_answer")
     kind = (
         F.when(transport, F.lit("transport"))
         .when(env["status"] == "failed", F.lit("status_failed"))
         .when(is_blank(text), F.lit("empty_response"))
         .when(parsed.isNull(), F.lit("parse_error"))
     )
+    c = c.withColumn("_kind", kind)
+    kind = F.col("_kind")
     keep = ~transport
     return c.select(
         "call_id", "rcid", "preset",
@@ -213,10 +222,12 @@ def _max_confidence(obj: Column) -> Column:
 def parse_tier_responses(calls: DataFrame) -> DataFrame:
     """Tiered answers: findings count, highest confidence, escalation flag and
     reason, citation URLs (strings or objects) and total tokens."""
-    c = calls.filter(F.col("service") == "tier")
-    env = F.from_json(F.col("body"), CHAT_BODY)
-    obj = jsonx.extract(chat_content(), "outer")
-    ans = F.from_json(obj, ANSWER)
+    c = calls.filter(F.col("service") == "tier").withColumn("_env", F.from_json(F.col("body"), CHAT_BODY))
+    env = F.col("_env")
+    c = c.withColumn("_obj", jsonx.extract(F.get(env["choices"], 0)["message"]["content"], "outer"))
+    obj = F.col("_obj")
+    c = c.withColumn("_ans", F.from_json(obj, ANSWER))
+    ans = F.col("_ans")
     max_conf, n = _max_confidence(obj)
     cites = F.transform(
         F.coalesce(env["citations"], F.array().cast("array<string>")),
@@ -240,9 +251,8 @@ def parse_tier_responses(calls: DataFrame) -> DataFrame:
 def evidence_flags(calls: DataFrame) -> DataFrame:
     """Per tiered answer that parses whole: whether any finding exists (every
     finding is positive evidence) and the highest confidence over all findings."""
-    c = calls.filter(F.col("service") == "tier")
-    content = chat_content()
-    c = c.filter(jsonx.is_json_object(content)).withColumn("_obj", content)
+    c = calls.filter(F.col("service") == "tier").withColumn("_obj", chat_content())
+    c = c.filter(jsonx.is_json_object(F.col("_obj")))
     max_conf, n = _max_confidence(F.col("_obj"))
     return c.select("call_id", (n > 0).alias("positive"), max_conf.alias("max_confidence"), n.alias("n_findings"))
 
