@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoutlake.functions.text import col_
+from scoutlake.functions.text import col_, strip_ws
 
 MODES = ("strict", "balanced", "outer")
 
@@ -40,7 +40,7 @@ def candidate(text, mode: str) -> Column:
     """The substring a mode would try to parse (null when there is none)."""
     t = col_(text)
     if mode == "strict":
-        return F.trim(t)
+        return strip_ws(t)
     start = F.instr(t, "{")
     if mode == "outer":
         last = F.length(t) - F.instr(F.reverse(t), "}") + 1

@@ -23,6 +23,12 @@ def search_ok(search: str = "search") -> Column:
     return s.isNotNull() & is_empty_text(s["error"])
 
 
+def search_error_empty(search: str = "search") -> Column:
+    """The search error is null or empty; a row without a search struct
+    passes, as the resume and scoring steps read it."""
+    return is_empty_text(F.col(search)["error"])
+
+
 def _pick(df: DataFrame, keys: Sequence[str], order: Column, extra: list[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 

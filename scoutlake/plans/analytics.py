@@ -43,7 +43,7 @@ def pending_work(spark: SparkSession, tables_dir: str, retry_errors: bool = Fals
     successful one): the resume set of the search pass."""
     companies, log = load(spark, tables_dir, "companies", "search_log")
     inputs = companies.select(selection.digits_key("rcid").alias("rcid")).filter(F.col("rcid").isNotNull()).distinct()
-    return attempts.pending_work(inputs, log, success=attempts.search_ok(), retry_errors=retry_errors)
+    return attempts.pending_work(inputs, log, success=attempts.search_error_empty(), retry_errors=retry_errors)
 
 
 def _candidates(spark, tables_dir):
@@ -347,7 +347,7 @@ def screening_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     stages = [
         ("listed", companies.select(selection.digits_key("rcid").alias("rcid")).filter(F.col("rcid").isNotNull())),
-        ("searched", search.filter(attempts.search_ok()).select("rcid")),
+        ("searched", search.filter(attempts.search_error_empty()).select("rcid")),
         ("scored", scores.filter(ok("error")).select("rcid")),
         ("candidate", selection.select_candidates(scores, companies).select("rcid")),
         ("researched", log.filter(ok("error")).select("rcid")),

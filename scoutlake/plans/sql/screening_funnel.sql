@@ -15,7 +15,7 @@ cand AS (
   FROM qual q JOIN company c ON q.rcid = c.k),
 st AS (
   SELECT 'listed' AS stage, 1 AS stage_order, count(DISTINCT TRY_CAST(regexp_replace(rcid, '^\s+|\s+$', '', 'g') AS BIGINT)) AS companies FROM companies WHERE regexp_matches(regexp_replace(rcid, '^\s+|\s+$', '', 'g'), '^[0-9]+$')
-  UNION ALL SELECT 'searched', 2, count(DISTINCT rcid) FROM search_log WHERE (search IS NOT NULL AND (search.error IS NULL OR search.error = ''))
+  UNION ALL SELECT 'searched', 2, count(DISTINCT rcid) FROM search_log WHERE (search.error IS NULL OR search.error = '')
   UNION ALL SELECT 'scored', 3, count(DISTINCT rcid) FROM score_log WHERE (error IS NULL OR error = '')
   UNION ALL SELECT 'candidate', 4, count(DISTINCT rcid) FROM cand
   UNION ALL SELECT 'researched', 5, count(DISTINCT rcid) FROM research_log WHERE (error IS NULL OR error = '')
