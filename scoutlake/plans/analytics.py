@@ -118,9 +118,14 @@ def read_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_companies(load(spark, tables_dir, "companies"))
 
 
-def validate_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and reasons per company line."""
+def validate_companies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validity and reasons per company line.  With ``out_dir`` writes the
+    valid lines and a rejects table (line, key, name, reason)."""
     v = selection.validate_companies(load(spark, tables_dir, "companies"))
+    if out_dir:
+        v.filter("valid").drop("valid", "reasons").write.mode("overwrite").parquet(f"{out_dir}/valid_companies")
+        v.filter(~F.col("valid")).select("seq", "rcid", "name", "reasons").write.mode("overwrite").parquet(
+            f"{out_dir}/rejected_companies")
     return v.select("seq", "rcid", "name_clean", "valid", "reasons")
 
 
@@ -284,9 +289,27 @@ def latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.join(F.broadcast(latest), "run_id", "left_semi").select("seq", "run_id", "rcid", "preset")
 
 
-def results_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics overall, per preset and per preset and priority."""
-    return reports.result_stats(load(spark, tables_dir, "research_log"))
+# Group statistics file: 15 columns in this order.
+GROUP_STATS_LAYOUT = ["group", "count", "errors", "error_rate", "adoption_found", "adoption_rate", "total_findings",
+                      "avg_findings", "cost_avg", "cost_median", "cost_min", "cost_max", "cost_stdev", "cost_total",
+                      "duration_avg"]
+
+
+def results_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None, review_n: int = 10) -> DataFrame:
+    """Statistics overall, per preset and per preset and priority.  With
+    ``out_dir`` also writes the group table as a header CSV, the budget
+    projection per preset and the sample findings for review."""
+    from scoutlake.sources.logs import export_csv
+
+    log = load(spark, tables_dir, "research_log")
+    stats = reports.result_stats(log)
+    if out_dir:
+        export_csv(stats, f"{out_dir}/group_stats", GROUP_STATS_LAYOUT, single_file=True)
+        proj = reports.budget_projection(log)
+        export_csv(proj, f"{out_dir}/budget_projection", proj.columns, single_file=True)
+        review = reports.review_sample(log, n=review_n)
+        export_csv(review, f"{out_dir}/review_sample", review.columns, single_file=True)
+    return stats
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,10 +337,18 @@ def tool_usage_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.tool_usage_by_function(load(spark, tables_dir, "research_log"))
 
 
-def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per run with parameters and attempt totals."""
+def run_manifest(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """One row per run with parameters and attempt totals.  With ``runs_dir``
+    appends the rows to that small run table and returns them read back."""
     log, params = load(spark, tables_dir, "research_log", "run_params")
-    return reports.run_manifest(log, params)
+    manifest = reports.run_manifest(log, params)
+    if runs_dir:
+        import uuid
+
+        path = f"{runs_dir}/batch-{uuid.uuid4().hex[:16]}"
+        manifest.coalesce(1).write.parquet(path)
+        return spark.read.parquet(path)
+    return manifest
 
 
 def budget_cutoff(spark: SparkSession, tables_dir: str, count_failed_cost: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs with write steps: resume, round trips, snapshots and streams."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -130,3 +131,44 @@ def test_stream_progress_equals_batch_totals(spark, out_dir):
     want = log.filter(F.col("run_id").isNotNull()).groupBy("run_id", "priority").agg(
         F.count(F.lit(1)).alias("p"), F.count_if(ok).alias("s")).collect()
     assert got == {(r.run_id, r.priority): (r.p, r.s) for r in want}
+
+
+def test_report_files_written(spark, out_dir):
+    d = data_dir("0.001")
+    stats = analytics.results_analysis(spark, d, out_dir=out_dir)
+    back = spark.read.option("header", "true").csv(f"{out_dir}/group_stats")
+    assert back.columns == analytics.GROUP_STATS_LAYOUT and back.count() == stats.count()
+    assert spark.read.option("header", "true").csv(f"{out_dir}/review_sample").count() <= 10
+    analytics.validate_companies(spark, d, out_dir=out_dir)
+    rejects = spark.read.parquet(f"{out_dir}/rejected_companies")
+    assert set(rejects.columns) == {"seq", "rcid", "name", "reasons"}
+    first = analytics.run_manifest(spark, d, runs_dir=f"{out_dir}/runs").count()
+    analytics.run_manifest(spark, d, runs_dir=f"{out_dir}/runs")
+    assert spark.read.parquet(f"{out_dir}/runs/batch-*").count() == 2 * first
+
+
+def test_strict_log_read_fails_on_reject(spark, out_dir):
+    import pytest
+    from scoutlake.sources.logs import classify_lines
+
+    lines = spark.createDataFrame([(1, '{"a": 1}'), (2, '{"a": ')], "seq long, line string")  # made-up lines
+    assert classify_lines(lines).filter("accepted").count() == 1
+    with pytest.raises(Exception):
+        classify_lines(lines, strict=True).collect()
+
+
+def test_enrich_with_callable_provider(spark):
+    from scoutlake.operators.enrich import enrich
+
+    def provider(req):  # an in-process stand-in provider, made up for the test
+        if req["rcid"] % 5 == 0:
+            raise RuntimeError("boom")
+        if req["rcid"] % 7 == 0:
+            return {"status": 503, "error": "http_error: 503"}
+        return {"status": 200, "body": json.dumps({"rcid": req["rcid"]})}
+
+    reqs = spark.range(1, 41).withColumnRenamed("id", "rcid")
+    out = {int(r.request_key): r for r in enrich(reqs, provider, "rcid", partitions=4, retries=1, base_delay_s=0.0).collect()}
+    assert len(out) == 40
+    assert out[5].error.startswith("provider_error: RuntimeError") and out[5].status is None
+    assert out[7].status == 503 and out[1].status == 200 and json.loads(out[1].body) == {"rcid": 1}
