@@ -116,11 +116,16 @@ def budget_cutoff(attempts: DataFrame, params: DataFrame, count_failed_cost: boo
         F.col("_cap").isNotNull() & (F.col("spent_before") >= F.col("_cap"))
     )
     r = r.withColumn("_blocked", blocked)
+    out_cols = [F.col("seq"), F.col("run_id"), F.col("spent_before").cast("decimal(28,8)").alias("spent_before")]
+    # With no negative cost, spend before a line never falls, so a blocked
+    # line blocks every later one and a line is admitted exactly when it is
+    # not blocked.  The check reads one column with a pushed-down filter.
+    if rows.filter(F.col("cost_usd") < 0).limit(1).count() == 0:
+        return r.select(*out_cols, (~F.col("_blocked")).alias("admitted"))
     first_block = r.filter("_blocked").groupBy("run_id").agg(F.min("seq").alias("_first_block"))
     out = r.join(first_block, "run_id", "left")
     admitted = F.col("_first_block").isNull() | (F.col("seq") < F.col("_first_block"))
-    return out.select("seq", "run_id", F.col("spent_before").cast("decimal(28,8)").alias("spent_before"),
-                      admitted.alias("admitted"))
+    return out.select(*out_cols, admitted.alias("admitted"))
 
 
 def running_progress(attempts: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:

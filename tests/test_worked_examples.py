@@ -95,3 +95,15 @@ def test_budget_projection_verdicts(spark):
     assert got["p1"].verdict == "full"
     assert got["p2"].verdict == "p5_plus" and got["p2"].extra_p4 == 3600
     assert got["p3"].verdict == "insufficient" and got["p3"].extra_p4 is None
+
+
+def test_budget_cutoff_with_refund(spark):
+    """A negative cost (a refund, made up for the test) can bring spend back
+    under the cap, but nothing after the first blocked line is admitted."""
+    from tests.fixtures import research_rows
+
+    rows = [{"seq": i, "rcid": i, "preset": "a", "run_id": "r", "cost_usd": Decimal(c)}
+            for i, c in enumerate(["0.40", "0.30", "-0.50", "0.10"], start=1)]
+    params = spark.createDataFrame([("r", Decimal("0.50"))], "run_id string, cap_usd decimal(18,8)")
+    got = ordered.budget_cutoff(research_rows(spark, rows), params)
+    assert sorted(r.seq for r in got.filter("admitted").collect()) == [1, 2]
