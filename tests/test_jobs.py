@@ -172,3 +172,32 @@ def test_enrich_with_callable_provider(spark):
     assert len(out) == 40
     assert out[5].error.startswith("provider_error: RuntimeError") and out[5].status is None
     assert out[7].status == 503 and out[1].status == 200 and json.loads(out[1].body) == {"rcid": 1}
+
+
+def test_company_csv_round_trip(spark, out_dir):
+    from scoutlake.sources.companies import TEXT_COLUMNS, read_companies_csv
+
+    companies = load(spark, data_dir("0.001"), "companies")
+    odd = spark.createDataFrame([(10**9, " 42 ", "u", '  Acme, "Labs"\nLtd  ', None, "", None, None, None, None, None, None)],
+                                companies.schema)  # a made-up company line with awkward text
+    rows = companies.unionByName(odd)
+    export_csv(rows, f"{out_dir}/companies", ["rcid", *TEXT_COLUMNS], single_file=True)
+    back = read_companies_csv(spark, f"{out_dir}/companies")
+    assert back.count() == rows.count()
+    assert back.orderBy(F.col("seq").desc()).first()["name"] == '  Acme, "Labs"\nLtd  '
+    original = sorted(map(repr, rows.select("rcid", "name", "description").collect()))
+    assert sorted(map(repr, back.select("rcid", "name", "description").collect())) == original
+
+
+def test_append_log_and_snapshot(spark, out_dir):
+    from scoutlake.sources.logs import append_log, write_dataset
+
+    scores = load(spark, data_dir("0.001"), "score_log").drop("seq")
+    append_log(scores, f"{out_dir}/log")
+    append_log(scores, f"{out_dir}/log")
+    rows, rejects = read_log(spark, [f"{out_dir}/log"], schemas.SCORE_LOG.__class__(
+        [f for f in schemas.SCORE_LOG.fields if f.name != "seq"]))
+    assert rows.count() == 2 * scores.count() and rejects.count() == 0
+    write_dataset(scores, f"{out_dir}/snap", ["rcid"])
+    write_dataset(scores.limit(3), f"{out_dir}/snap", ["rcid"])
+    assert spark.read.json(f"{out_dir}/snap").count() == 3
