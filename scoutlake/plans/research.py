@@ -254,3 +254,47 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def read_snapshot_findings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return spark.read.parquet(f"{snapshot_dir}/findings")
+
+
+def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str, run_id: str,
+                   modes: dict[str, str], cap_usd: float | None, unit_cost_max: float, wave_max: int = 10_000,
+                   partitions: int | None = None, rpm: float | None = None) -> DataFrame:
+    """Research a queue with a live provider in budgeted waves.
+
+    ``queue`` holds requests (rcid, preset, priority, name, homepage_url,
+    short_description) and ``queue_rank`` (1.. in research order).  Each wave
+    is sized from the remaining budget and an upper estimate of the unit cost,
+    called on the executors, written to the log at once and read back; only
+    its total spend and a fatal flag reach the driver.  The cap can be
+    overshot by at most one wave; a fatal answer stops all later waves.
+    ``provider(request) -> {"status", "error", "body"}`` returns a research
+    response envelope as the body."""
+    from scoutlake.operators.enrich import enrich
+
+    first, total = queue.agg(F.min("queue_rank"), F.max("queue_rank")).first()
+    spent, fatal, start, total = 0.0, False, first or 1, total or 0
+    base = spark.createDataFrame([], schemas.RESEARCH_LOG)
+    written_paths = []
+    while start <= total and not fatal and (cap_usd is None or spent < cap_usd):
+        size = wave_max if cap_usd is None else max(1, min(wave_max, int((cap_usd - spent) // unit_cost_max)))
+        wave = queue.filter(F.col("queue_rank").between(start, start + size - 1))
+        outcomes = enrich(wave, provider, "rcid", partitions=partitions, rpm=rpm)
+        calls = outcomes.select(
+            F.col("request_key").cast("long").alias("rcid"), F.lit("research").alias("service"),
+            F.col("status").alias("http_status"), "error", "duration_ms", "body",
+            F.current_timestamp().alias("started_at"),
+        ).join(wave.select("rcid", "preset", "queue_rank"), "rcid").withColumn("call_id", F.col("queue_rank"))
+        log = whole_log(spark, base, log_dir, schemas.RESEARCH_LOG)
+        attempts_df = research_attempts(wave.drop("queue_rank"), calls.drop("queue_rank"), modes, run_id)
+        ranked = attempts_df.join(wave.select("rcid", "queue_rank"), "rcid")
+        rows = number_rows(ranked, next_seq(log), ["queue_rank"], bucket=F.floor(F.col("queue_rank") / F.lit(1 << 20)))
+        batch = append_batch(spark, rows, log_dir, schemas.RESEARCH_LOG)
+        totals = batch.agg(F.sum(F.coalesce("cost_usd", F.lit(0))).alias("c"), F.bool_or("fatal").alias("f")).first()
+        spent += float(totals["c"] or 0)
+        fatal = bool(totals["f"])
+        written_paths.append(batch)
+        start += size
+    out = written_paths[0] if written_paths else base
+    for b in written_paths[1:]:
+        out = out.unionByName(b)
+    return out

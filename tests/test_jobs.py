@@ -201,3 +201,27 @@ def test_append_log_and_snapshot(spark, out_dir):
     write_dataset(scores, f"{out_dir}/snap", ["rcid"])
     write_dataset(scores.limit(3), f"{out_dir}/snap", ["rcid"])
     assert spark.read.json(f"{out_dir}/snap").count() == 3
+
+
+def test_research_waves_stop_at_cap_and_fatal(spark, out_dir):
+    from scoutlake.plans.research import research_waves
+
+    def provider(req):  # a stand-in research service, made up for the test
+        if req["rcid"] == 9:
+            return {"status": 401, "error": "http_error: 401"}
+        answer = {"genai_adoption_found": True, "findings": [{"finding_id": 1, "AI_tool_used": "T"}]}
+        body = {"id": f"r{req['rcid']}", "status": "completed", "output_text": json.dumps(answer),
+                "usage": {"input_tokens": 1, "output_tokens": 1, "total_tokens": 2, "cost": {"total_cost": 0.1}}}
+        return {"status": 200, "body": json.dumps(body)}
+
+    queue = spark.range(1, 21).select(
+        F.col("id").alias("rcid"), F.lit("deep").alias("preset"), F.lit(5).alias("priority"),
+        F.concat(F.lit("c"), F.col("id")).alias("name"), F.lit(None).cast("string").alias("homepage_url"),
+        F.lit(None).cast("string").alias("short_description"), F.col("id").alias("queue_rank"))
+    got = research_waves(spark, queue, provider, f"{out_dir}/log", "run1", {"deep": "strict"}, cap_usd=0.35,
+                         unit_cost_max=0.1, partitions=2)
+    assert sorted(r.rcid for r in got.collect()) == [1, 2, 3, 4]
+    assert all(r.findings_count == 1 and not r.error for r in got.collect())
+    fatal = research_waves(spark, queue.filter("rcid >= 8"), provider, f"{out_dir}/log2", "run2",
+                           {"deep": "strict"}, cap_usd=None, unit_cost_max=0.1, wave_max=2)
+    assert sorted(r.rcid for r in fatal.collect()) == [8, 9]
