@@ -248,6 +248,20 @@ def parse_tier_responses(calls: DataFrame) -> DataFrame:
     )
 
 
+TIER_NOTES = ("struct<findings:array<struct<AI_tool_used:string, use_case:string, business_function:string,"
+              " evidence_summary:string>>>")
+
+
+def finding_notes(answer_json: Column) -> Column:
+    """The findings of a tiered answer as one line each ('tool; use case;
+    function; evidence', missing parts left out), for the next tier's prompt."""
+    f = F.coalesce(F.from_json(answer_json, TIER_NOTES)["findings"],
+                   F.array().cast("array<struct<AI_tool_used:string, use_case:string, business_function:string, evidence_summary:string>>"))
+    lines = F.transform(f, lambda x: F.concat_ws(
+        "; ", *[F.when(~is_blank(x[k]), x[k]) for k in ("AI_tool_used", "use_case", "business_function", "evidence_summary")]))
+    return F.filter(lines, lambda s: s != "")
+
+
 def evidence_flags(calls: DataFrame) -> DataFrame:
     """Per tiered answer that parses whole: whether any finding exists (every
     finding is positive evidence) and the highest confidence over all findings."""

@@ -10,8 +10,9 @@ from scoutlake.functions.templates import template_body
 from scoutlake.functions.text import strip_ws
 from scoutlake.operators import attempts, ordered, reports, requests, reshape, responses, selection
 from scoutlake.operators.enrich import probe_sites as _probe_sites
-from scoutlake.operators.enrich import replay
+from scoutlake.operators.enrich import latest_calls, replay
 from scoutlake.plans.common import load
+from scoutlake.plans.research import tier_chain
 from scoutlake.sources.companies import typed_companies
 
 # ---------------------------------------------------------------- attempts
@@ -179,10 +180,29 @@ def render_prompts(spark: SparkSession, tables_dir: str, template_id: str = "res
 
 
 def build_tier_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quick, deeper and full tier prompts for every valid company."""
-    companies, templates = load(spark, tables_dir, "companies", "prompt_templates")
+    """Quick, deeper and full tier prompts for every valid company.
+
+    Each tier builds on the recorded answer of the tier before it: the deeper
+    prompt lists the findings of the company's latest quick answer as signals,
+    with that answer's escalation reason, and the full prompt lists the
+    findings of the latest deeper answer.  Missing parts get fallbacks."""
+    from scoutlake.plans.research import tier_chain
+
+    companies, templates, calls, presets = load(spark, tables_dir, "companies", "prompt_templates", "provider_calls", "presets")
     bodies = {r["template_id"]: r["body"] for r in templates.filter(F.col("stage") == "tier").limit(100).collect()}
-    return requests.build_tier_prompts(selection.valid_company_keys(companies, ["name", "homepage_url", "short_description"]), bodies)
+    base = selection.valid_company_keys(companies, ["name", "homepage_url", "short_description"])
+    base = base.withColumn("_k", F.col("rcid").try_cast("long"))
+    chain = [p for p, _ in tier_chain(presets)]
+    answers = responses.parse_tier_responses(latest_calls(calls, "tier", by_preset=True)).select(
+        F.col("rcid").alias("_k"), "preset", responses.finding_notes(F.col("answer_json")).alias("_notes"),
+        "escalation_reason")
+    if chain:
+        quick = answers.filter(F.col("preset") == chain[0]).select("_k", F.col("_notes").alias("signals"), "escalation_reason")
+        base = base.join(quick, "_k", "left")
+    if len(chain) > 1:
+        deeper = answers.filter(F.col("preset") == chain[1]).select("_k", F.col("_notes").alias("previous_findings"))
+        base = base.join(deeper, "_k", "left")
+    return requests.build_tier_prompts(base.drop("_k"), bodies)
 
 
 def probe_sites(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -291,3 +291,42 @@ def test_preset_experiment_uses_one_sample_for_every_preset(spark, sf):
     assert groups == {(p, k): n for p in presets for k, n in per_priority.items()}
     total = [r for r in got if r["preset"] is None]
     assert len(total) == 1 and total[0]["rows"] == len(presets) * sum(per_priority.values())
+
+
+def tier_findings(call):
+    """The findings of a tier answer whose content holds one JSON object."""
+    body = json_object(call["body"]) or {}
+    content = (((body.get("choices") or [{}])[0] or {}).get("message") or {}).get("content")
+    obj = json_object(extract(content, "outer")) if isinstance(content, str) else None
+    found = obj.get("findings") if obj is not None else None
+    return obj, [f for f in found if isinstance(f, dict)] if isinstance(found, list) else []
+
+
+@pytest.mark.parametrize("sf", SIZES)
+def test_tier_prompts_carry_earlier_answers(spark, sf):
+    chain = tier_chain(rows(sf, "presets"))
+    latest = {}
+    for c in rows(sf, "provider_calls"):
+        k = (c["rcid"], c["preset"])
+        if c["service"] == "tier" and (k not in latest or c["call_id"] > latest[k]["call_id"]):
+            latest[k] = c
+    prompts = {(r["rcid"], r["tier"]): r["prompt"] for r in analytics.build_tier_prompts(spark, data_dir(sf)).collect()}
+    keys = {rcid for rcid, _ in prompts}
+    assert {t for _, t in prompts} == {"tier_quick", "tier_deeper", "tier_full"}
+    assert len(prompts) == 3 * len(keys)
+    checked = 0
+    for rcid in keys:
+        for preset, tier in ((chain[0], "tier_deeper"), (chain[1], "tier_full")):
+            call = latest.get((int(rcid.strip()), preset))
+            obj, found = tier_findings(call) if call is not None else (None, [])
+            text = prompts[(rcid, tier)]
+            tools = [f["AI_tool_used"] for f in found if (f.get("AI_tool_used") or "").strip()]
+            for tool in tools:
+                assert f"- {tool}" in text
+            checked += len(tools)
+            if not found:
+                assert "- none" in text
+            reason = (obj or {}).get("escalation_reason")
+            if tier == "tier_deeper":
+                assert f"Why: {reason if isinstance(reason, str) and reason.strip() else 'not given'}" in text
+    assert checked > 0
