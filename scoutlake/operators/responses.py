@@ -219,33 +219,45 @@ def _max_confidence(obj: Column) -> Column:
     return F.coalesce(F.array_max(conf), F.lit(0.0)), F.coalesce(F.size(f), F.lit(0)).cast("int")
 
 
-def parse_tier_responses(calls: DataFrame) -> DataFrame:
-    """Tiered answers: findings count, highest confidence, escalation flag and
-    reason, citation URLs (strings or objects) and total tokens."""
-    c = calls.filter(F.col("service") == "tier").withColumn("_env", F.from_json(F.col("body"), CHAT_BODY))
-    env = F.col("_env")
-    c = c.withColumn("_obj", jsonx.extract(F.get(env["choices"], 0)["message"]["content"], "outer"))
-    obj = F.col("_obj")
-    c = c.withColumn("_ans", F.from_json(obj, ANSWER))
-    ans = F.col("_ans")
-    max_conf, n = _max_confidence(obj)
+TIER_FIELDS = ("parse_ok", "n_findings", "max_confidence", "escalate", "escalation_reason", "adopted",
+               "citation_urls", "total_tokens", "parse_error", "answer_json")
+
+
+def with_tier_answer(df: DataFrame, body: Column, prefix: str = "") -> DataFrame:
+    """Add the parsed fields of the tiered answer held in ``body`` as columns
+    ``<prefix><field>`` for each of ``TIER_FIELDS``: findings count, highest
+    confidence, escalation flag and reason, adoption, citation URLs (strings or
+    objects) and total tokens.  The parse is staged in its own projections, so
+    each body is parsed once however many fields use it."""
+    env, obj, ans = f"{prefix}_env", f"{prefix}_obj", f"{prefix}_ans"
+    d = df.withColumn(env, F.from_json(body, CHAT_BODY))
+    d = d.withColumn(obj, jsonx.extract(F.get(F.col(env)["choices"], 0)["message"]["content"], "outer"))
+    d = d.withColumn(ans, F.from_json(F.col(obj), ANSWER))
+    o, a, e = F.col(obj), F.col(ans), F.col(env)
+    max_conf, n = _max_confidence(o)
     cites = F.transform(
-        F.coalesce(env["citations"], F.array().cast("array<string>")),
-        lambda e: F.when(F.ltrim(e).startswith("{"), F.get_json_object(e, "$.url")).otherwise(e),
-    )
-    return c.select(
-        "call_id", "rcid", "preset",
-        obj.isNotNull().alias("parse_ok"),
-        F.when(obj.isNotNull(), n).otherwise(F.lit(0)).alias("n_findings"),
-        F.when(obj.isNotNull(), max_conf).otherwise(F.lit(0.0)).alias("max_confidence"),
-        F.coalesce(ans["recommend_escalation"], F.lit(False)).alias("escalate"),
-        ans["escalation_reason"].alias("escalation_reason"),
-        ans["genai_adoption_found"].alias("adopted"),
-        cites.alias("citation_urls"),
-        env["usage"]["total_tokens"].alias("total_tokens"),
-        F.when(obj.isNull(), F.lit("parse_error: no JSON object")).alias("parse_error"),
-        obj.alias("answer_json"),
+        F.coalesce(e["citations"], F.array().cast("array<string>")),
+        lambda c: F.when(F.ltrim(c).startswith("{"), F.get_json_object(c, "$.url")).otherwise(c),
     )
+    fields = {
+        "parse_ok": o.isNotNull(),
+        "n_findings": F.when(o.isNotNull(), n).otherwise(F.lit(0)),
+        "max_confidence": F.when(o.isNotNull(), max_conf).otherwise(F.lit(0.0)),
+        "escalate": F.coalesce(a["recommend_escalation"], F.lit(False)),
+        "escalation_reason": a["escalation_reason"],
+        "adopted": a["genai_adoption_found"],
+        "citation_urls": cites,
+        "total_tokens": e["usage"]["total_tokens"],
+        "parse_error": F.when(o.isNull(), F.lit("parse_error: no JSON object")),
+        "answer_json": o,
+    }
+    return d.withColumns({f"{prefix}{k}": v for k, v in fields.items()}).drop(env, obj, ans)
+
+
+def parse_tier_responses(calls: DataFrame) -> DataFrame:
+    """Tiered answers, one row per tier call (see ``with_tier_answer``)."""
+    c = calls.filter(F.col("service") == "tier").select("call_id", "rcid", "preset", "body")
+    return with_tier_answer(c, F.col("body")).select("call_id", "rcid", "preset", *TIER_FIELDS)
 
 
 TIER_NOTES = ("struct<findings:array<struct<AI_tool_used:string, use_case:string, business_function:string,"

@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutlake import schemas
@@ -143,64 +143,87 @@ def tier_chain(presets: DataFrame, max_len: int = 10) -> list[tuple[str, float]]
     return chain
 
 
-def tiered_research(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Escalating research over every valid company: the quick tier first,
-    then each next tier only for answers that recommend escalation.  Reports
-    the last stage reached ('1' when no tier answered), the tiers run, total
-    cost at the presets' unit costs, and the last answer's findings."""
+def _tier_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid company with the outcome of its escalation along the tier
+    chain, and ``_first_call``, the start of its first tier call.
+
+    One grouped aggregate per company picks its latest call of each tier (a
+    ``max_by`` is partially aggregated, so a company with very many calls is
+    reduced before the shuffle), each picked answer is parsed once, and a
+    single join attaches them to the companies.  The walk along the chain is
+    then plain column logic: a tier runs when every tier before it ran and
+    recommended escalation and the tier has an answer."""
     companies, calls, presets = load(spark, tables_dir, "companies", "provider_calls", "presets")
     chain = tier_chain(presets)
     base = selection.valid_company_keys(companies, []).select(
         F.col("rcid").cast("long").alias("rcid"), F.col("name_clean").alias("name"))
-    parsed = responses.parse_tier_responses(latest_calls(calls, "tier", by_preset=True))
-    state = base.select(
-        "rcid", "name", F.lit(SCREENED_STAGE).alias("stage_reached"), F.lit(0).alias("tiers_run"),
-        F.lit(0).cast("decimal(28,8)").alias("total_cost"), F.lit(True).alias("_go"),
-        F.lit(0).alias("n_findings"), F.lit(0.0).alias("max_confidence"), F.lit(None).cast("boolean").alias("adopted"),
-        F.lit(False).alias("escalate"), F.lit(None).cast("string").alias("escalation_reason"),
-        F.lit(None).cast("timestamp").alias("last_call_at"),
+    tier = calls.filter(F.col("service") == "tier").select("rcid", "preset", "call_id", "body", "started_at")
+    latest = tier.groupBy("rcid").agg(
+        F.min("started_at").alias("_first_call"),
+        *[F.max_by(F.struct("body", "started_at"), F.when(F.col("preset") == p, F.col("call_id"))).alias(f"_c{k}")
+          for k, (p, _) in enumerate(chain)],
+    )
+    for k in range(len(chain)):
+        latest = responses.with_tier_answer(latest, F.col(f"_c{k}.body"), prefix=f"_t{k}_")
+    walk = base.join(latest, "rcid", "left")
+    for k in range(len(chain)):
+        ran_before = F.lit(True) if k == 0 else F.col(f"_s{k - 1}") & F.col(f"_t{k - 1}_escalate")
+        walk = walk.withColumn(f"_s{k}", F.coalesce(ran_before & F.col(f"_c{k}").isNotNull(), F.lit(False)))
+
+    def deepest(field: str, default: Column) -> Column:
+        v = default
+        for k in range(len(chain)):
+            v = F.when(F.col(f"_s{k}"), F.col(f"_c{k}.started_at") if field == "last_call_at" else F.col(f"_t{k}_{field}")).otherwise(v)
+        return v
+
+    stage = F.lit(SCREENED_STAGE)
+    run = F.lit(0)
+    cost = F.lit(0).cast("decimal(28,8)")
+    for k, (_, unit) in enumerate(chain):
+        stage = F.when(F.col(f"_s{k}"), F.lit(TIER_STAGES[k] if k < len(TIER_STAGES) else str(k + 2))).otherwise(stage)
+        run = run + F.col(f"_s{k}").cast("int")
+        cost = cost + F.when(F.col(f"_s{k}"), F.lit(unit).cast("decimal(18,8)")).otherwise(F.lit(0).cast("decimal(18,8)"))
+    return walk.select(
+        "rcid", "name", stage.alias("stage_reached"), run.cast("int").alias("tiers_run"),
+        cost.cast("decimal(28,8)").alias("total_cost"),
+        deepest("n_findings", F.lit(0)).cast("int").alias("n_findings"),
+        deepest("max_confidence", F.lit(0.0)).alias("max_confidence"),
+        deepest("adopted", F.lit(None).cast("boolean")).alias("adopted"),
+        deepest("escalate", F.lit(False)).alias("escalate"),
+        deepest("escalation_reason", F.lit(None).cast("string")).alias("escalation_reason"),
+        deepest("last_call_at", F.lit(None).cast("timestamp")).alias("last_call_at"),
+        "_first_call",
     )
-    started = calls.filter(F.col("service") == "tier").select("call_id", "started_at")
-    for level, (preset, unit) in enumerate(chain):
-        answers = parsed.filter(F.col("preset") == preset).join(started, "call_id", "inner").select(
-            "rcid", F.col("n_findings").alias("_n"), F.col("max_confidence").alias("_c"), F.col("adopted").alias("_a"),
-            F.col("escalate").alias("_e"), F.col("escalation_reason").alias("_r"), F.col("started_at").alias("_t"),
-            F.lit(True).alias("_hit"))
-        j = state.join(answers, "rcid", "left")
-        step = F.col("_go") & F.col("_hit").isNotNull()
-        stage = TIER_STAGES[level] if level < len(TIER_STAGES) else str(level + 2)
-        state = j.select(
-            "rcid", "name",
-            F.when(step, F.lit(stage)).otherwise(F.col("stage_reached")).alias("stage_reached"),
-            F.when(step, F.col("tiers_run") + 1).otherwise(F.col("tiers_run")).alias("tiers_run"),
-            F.when(step, F.col("total_cost") + F.lit(unit).cast("decimal(18,8)")).otherwise(F.col("total_cost"))
-            .cast("decimal(28,8)").alias("total_cost"),
-            (step & F.col("_e")).alias("_go"),
-            *[F.when(step, F.col(n)).otherwise(F.col(o)).alias(o) for n, o in (
-                ("_n", "n_findings"), ("_c", "max_confidence"), ("_a", "adopted"), ("_e", "escalate"),
-                ("_r", "escalation_reason"), ("_t", "last_call_at"))],
-        )
-    return state.drop("_go")
+
+
+def tiered_research(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Escalating research over every valid company: the quick tier first,
+    then each next tier only for answers that recommend escalation.  Reports
+    the last stage reached ('1' when no tier answered), the tiers run, total
+    cost at the presets' unit costs, and the last answer's findings."""
+    return _tier_walk(spark, tables_dir).drop("_first_call")
 
 
 def stage_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tiered run (the UTC day of a company's first tier call): companies
     processed, the last key, cost, findings, companies per stage reached,
-    percent of all companies and mean cost per processed company."""
-    calls = load(spark, tables_dir, "provider_calls")
-    results = tiered_research(spark, tables_dir)
-    first = calls.filter(F.col("service") == "tier").groupBy("rcid").agg(F.min("started_at").alias("_first"))
-    total = results.count()
-    r = results.join(first, "rcid", "inner").withColumn(
-        "run_id", F.concat(F.lit("tiered_"), F.date_format(F.to_utc_timestamp("_first", F.current_timezone()), "yyyyMMdd")))
-    a = r.groupBy("run_id").agg(
+    percent of all valid companies and mean cost per processed company.
+
+    Companies without a tier call form one more group, so the total needed
+    for the percentage comes from the same aggregate; it is added with a
+    window over the per-run rows, which number one per day."""
+    walk = _tier_walk(spark, tables_dir)
+    run_id = F.when(F.col("_first_call").isNotNull(), F.concat(
+        F.lit("tiered_"), F.date_format(F.to_utc_timestamp("_first_call", F.current_timezone()), "yyyyMMdd")))
+    a = walk.withColumn("run_id", run_id).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("processed"),
         F.max_by("rcid", F.struct("last_call_at", "rcid")).alias("last_rcid"),
         F.sum("total_cost").cast("decimal(28,8)").alias("cost"),
         F.sum("n_findings").cast("long").alias("findings"),
         *[F.count_if(F.col("stage_reached") == s).alias(f"stage_{s}") for s in TIER_STAGES],
     )
-    return a.withColumn("_total", F.lit(total)).select(
+    a = a.withColumn("_total", F.sum("processed").over(Window.partitionBy())).filter(F.col("run_id").isNotNull())
+    return a.select(
         "run_id", "processed", "last_rcid", "cost", "findings", *[f"stage_{s}" for s in TIER_STAGES],
         reports._ratio(F.col("processed") * 100, F.col("_total")).alias("pct_complete"),
         F.try_divide(F.col("cost"), F.col("processed")).cast("decimal(28,8)").alias("mean_cost"),
