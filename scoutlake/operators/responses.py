@@ -99,37 +99,53 @@ def _int_score(v: Column, key: str) -> tuple[Column, Column]:
     return value, bad
 
 
-def parse_scores(calls: DataFrame) -> DataFrame:
-    """Two integer scores, reasoning and a failure flag per scoring call.
+SCORE_FIELDS = ("online_presence_score", "research_priority_score", "reasoning", "failed", "error")
+
+
+def with_score_answer(df: DataFrame, body: Column, error: Column, status: Column, prefix: str = "") -> DataFrame:
+    """Add the parsed fields of the scoring answer held in ``body`` (with the
+    call's ``error`` and HTTP ``status``) as columns ``<prefix><field>`` for
+    each of ``SCORE_FIELDS``: two integer scores, reasoning, a failure flag and
+    an error.
 
     The content of the first choice must be one JSON object (a code fence or
-    prose around it is a failure).  A failure gives scores 0 and ''."""
-    c = calls.filter(F.col("service") == "score").withColumn("_content", chat_content())
-    c = c.withColumns({"_body_ok": jsonx.is_json_object(F.col("body")), "_content_ok": jsonx.is_json_object(F.col("_content"))})
-    body_ok, content_ok = F.col("_body_ok"), F.col("_content_ok")
-    c = c.withColumn("_v", F.try_parse_json(F.when(body_ok & content_ok, F.col("_content"))))
-    v = F.col("_v")
+    prose around it is a failure).  A failure gives scores 0 and ''.  The
+    parse is staged in its own projections, so each body is parsed once."""
+    n = {k: f"{prefix}_{k}" for k in ("content", "body_ok", "content_ok", "v", "p", "bad_p", "r", "bad_r")}
+    d = df.withColumn(n["content"], F.get(F.from_json(body, CHAT_BODY)["choices"], 0)["message"]["content"])
+    d = d.withColumns({n["body_ok"]: jsonx.is_json_object(body), n["content_ok"]: jsonx.is_json_object(F.col(n["content"]))})
+    body_ok, content_ok = F.col(n["body_ok"]), F.col(n["content_ok"])
+    d = d.withColumn(n["v"], F.try_parse_json(F.when(body_ok & content_ok, F.col(n["content"]))))
+    v = F.col(n["v"])
     presence, bad_p = _int_score(v, "online_presence_score")
     priority, bad_r = _int_score(v, "research_priority_score")
-    c = c.withColumns({"_p": presence, "_bad_p": bad_p, "_r": priority, "_bad_r": bad_r})
-    presence, priority, bad_p, bad_r = F.col("_p"), F.col("_r"), F.col("_bad_p"), F.col("_bad_r")
-    failed = call_failed() | ~body_ok | ~content_ok | v.isNull() | bad_p | bad_r
+    d = d.withColumns({n["p"]: presence, n["bad_p"]: bad_p, n["r"]: priority, n["bad_r"]: bad_r})
+    presence, priority, bad_p, bad_r = F.col(n["p"]), F.col(n["r"]), F.col(n["bad_p"]), F.col(n["bad_r"])
+    http_failed = F.coalesce(status >= 400, F.lit(False))
+    failed = error.isNotNull() | http_failed | ~body_ok | ~content_ok | v.isNull() | bad_p | bad_r
     reasoning = F.coalesce(F.try_variant_get(v, "$.reasoning", "string"), F.lit(""))
-    error = (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.coalesce(F.col("http_status") >= 400, F.lit(False)), F.concat(F.lit("http_error: "), F.col("http_status").cast("string")))
+    why = (
+        F.when(error.isNotNull(), error)
+        .when(http_failed, F.concat(F.lit("http_error: "), status.cast("string")))
         .when(~body_ok, F.lit("parse_error: body is not a JSON object"))
         .when(~content_ok | v.isNull(), F.lit("parse_error: content is not a JSON object"))
         .when(bad_p | bad_r, F.lit("parse_error: score is not a number"))
     )
-    return c.select(
-        "call_id", "rcid",
-        F.when(failed, F.lit(0)).otherwise(presence).alias("online_presence_score"),
-        F.when(failed, F.lit(0)).otherwise(priority).alias("research_priority_score"),
-        F.when(failed, F.lit("")).otherwise(reasoning).alias("reasoning"),
-        failed.alias("failed"),
-        error.alias("error"),
-    )
+    fields = {
+        "online_presence_score": F.when(failed, F.lit(0)).otherwise(presence),
+        "research_priority_score": F.when(failed, F.lit(0)).otherwise(priority),
+        "reasoning": F.when(failed, F.lit("")).otherwise(reasoning),
+        "failed": failed,
+        "error": why,
+    }
+    return d.withColumns({f"{prefix}{k}": c for k, c in fields.items()}).drop(*n.values())
+
+
+def parse_scores(calls: DataFrame) -> DataFrame:
+    """Two integer scores, reasoning and a failure flag per scoring call
+    (see ``with_score_answer``)."""
+    c = calls.filter(F.col("service") == "score").select("call_id", "rcid", "body", "error", "http_status")
+    return with_score_answer(c, F.col("body"), F.col("error"), F.col("http_status")).select("call_id", "rcid", *SCORE_FIELDS)
 
 
 def extraction_mode(modes: dict[str, str], preset: str = "preset") -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.functions.templates import template_body
-from scoutlake.functions.text import strip_ws
 from scoutlake.operators import attempts, ordered, reports, requests, reshape, responses, selection
 from scoutlake.operators.enrich import probe_sites as _probe_sites
 from scoutlake.operators.enrich import latest_calls, replay
