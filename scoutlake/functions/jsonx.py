@@ -11,7 +11,7 @@ after it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutlake.functions.text import col_, strip_ws
@@ -89,3 +89,44 @@ def extract(text, mode: str) -> Column:
     """The extracted object text when the mode finds a valid object, else null."""
     cand = candidate(text, mode)
     return F.when(is_json_object(cand), cand)
+
+
+def with_extract(df: DataFrame, text: Column, mode: Column | str, out: str) -> DataFrame:
+    """Add ``out``: the object ``mode`` recovers from ``text`` (null when it
+    finds none), with the mode given per row or as one name.
+
+    The steps are separate projections, so Spark keeps each once per row
+    instead of inlining them into every use: the first-brace-to-last-brace
+    candidate and its validity, then the character scan only for balanced rows
+    whose outer candidate is not already one object, then the final check."""
+    m = F.lit(mode) if isinstance(mode, str) else mode
+    outer, ok, start, end, cand = (f"_{out}_{k}" for k in ("outer", "ok", "start", "end", "cand"))
+    d = df.withColumns({outer: candidate(text, "outer"), start: F.instr(text, "{")})
+    d = d.withColumn(ok, F.when(m != "strict", is_json_object(F.col(outer))))
+    scan = (m == "balanced") & ~F.col(ok) & (F.col(start) > 0)
+    d = d.withColumn(end, F.when(scan, balanced_end(F.substring(text, F.col(start), 1 << 30))))
+    d = d.withColumn(cand, F.when(m == "strict", strip_ws(text)).when(m == "outer", F.col(outer)).when(
+        m == "balanced",
+        F.when(F.col(ok), F.col(outer)).when(F.col(end) > 0, F.substring(text, F.col(start), F.col(end))),
+    ))
+    known = (m == "outer") | ((m == "balanced") & F.col(ok))
+    valid = F.when(known, F.col(ok)).otherwise(is_json_object(F.col(cand)))
+    return d.withColumn(out, F.when(valid, F.col(cand))).drop(outer, ok, start, end, cand)
+
+
+def with_extracts(df: DataFrame, text: Column, outs: dict[str, str]) -> DataFrame:
+    """Add one column per mode (``outs`` maps a mode to its column name), each
+    the object that mode recovers from ``text``.  The modes share the staged
+    steps of ``with_extract``: the outer candidate is checked once and the
+    character scan runs only when it is not already one object."""
+    outer, ok, start, end, strict, bal = ("_x_outer", "_x_ok", "_x_start", "_x_end", "_x_strict", "_x_bal")
+    d = df.withColumns({outer: candidate(text, "outer"), start: F.instr(text, "{"), strict: strip_ws(text)})
+    d = d.withColumn(ok, is_json_object(F.col(outer)))
+    d = d.withColumn(end, F.when(~F.col(ok) & (F.col(start) > 0), balanced_end(F.substring(text, F.col(start), 1 << 30))))
+    d = d.withColumn(bal, F.when(F.col(end) > 0, F.substring(text, F.col(start), F.col(end))))
+    found = {
+        "strict": F.when(is_json_object(F.col(strict)), F.col(strict)),
+        "outer": F.when(F.col(ok), F.col(outer)),
+        "balanced": F.when(F.col(ok), F.col(outer)).when(is_json_object(F.col(bal)), F.col(bal)),
+    }
+    return d.withColumns({name: found[m] for m, name in outs.items()}).drop(outer, ok, start, end, strict, bal)

@@ -156,16 +156,6 @@ def extraction_mode(modes: dict[str, str], preset: str = "preset") -> Column:
     return F.coalesce(F.try_element_at(m, F.col(preset)), F.lit("strict"))
 
 
-def extract_by_mode(text: str, mode: str) -> Column:
-    """Extract with the mode held in a column; each mode's expression is
-    evaluated only for its own rows."""
-    return (
-        F.when(F.col(mode) == "balanced", jsonx.extract(text, "balanced"))
-        .when(F.col(mode) == "outer", jsonx.extract(text, "outer"))
-        .otherwise(jsonx.extract(text, "strict"))
-    )
-
-
 def extraction_modes(presets: DataFrame, max_presets: int = 10_000) -> dict[str, str]:
     """preset -> extraction mode, from the small preset configuration table."""
     rows = presets.select("preset", "extraction").limit(max_presets + 1).collect()
@@ -194,7 +184,7 @@ def parse_research_responses(calls: DataFrame, modes: dict[str, str]) -> DataFra
     ot = env["output_text"]
     text = F.when(ot.isNotNull() & (ot != ""), ot).otherwise(F.nullif(message_text, F.lit("")))
     c = c.withColumns({"_text": text, "_mode": extraction_mode(modes, "preset")})
-    c = c.withColumn("_parsed", extract_by_mode("_text", "_mode"))
+    c = jsonx.with_extract(c, F.col("_text"), F.col("_mode"), "_parsed")
     text, parsed = F.col("_text"), F.col("_parsed")
     c = c.withColumn("_answer", F.from_json(parsed, ANSWER))
     answer = F.col("_answer")

@@ -470,8 +470,9 @@ def extract_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = load(spark, tables_dir, "provider_calls").filter(F.col("service") == "research")
     text = F.get_json_object(F.col("body"), "$.output_text")
     t = calls.filter(jsonx.is_json_object(F.col("body"))).select("call_id", text.alias("text")).filter(F.col("text").isNotNull())
-    modes = F.array(*[F.struct(F.lit(m).alias("mode"), jsonx.extract(F.col("text"), m).alias("extracted")) for m in jsonx.MODES])
-    return t.select("call_id", F.explode(modes).alias("m")).select(
+    x = jsonx.with_extracts(t, F.col("text"), {m: f"_{m}" for m in jsonx.MODES})
+    per_mode = F.array(*[F.struct(F.lit(m).alias("mode"), F.col(f"_{m}").alias("extracted")) for m in jsonx.MODES])
+    return x.select("call_id", F.explode(per_mode).alias("m")).select(
         "call_id", "m.mode", F.col("m.extracted").isNotNull().alias("ok"), "m.extracted")
 
 
