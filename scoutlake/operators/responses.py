@@ -7,6 +7,8 @@ in its row and never fails a task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,9 +166,10 @@ def extraction_modes(presets: DataFrame, max_presets: int = 10_000) -> dict[str,
     return {r["preset"]: r["extraction"] for r in rows if r["preset"] is not None}
 
 
-def parse_research_responses(calls: DataFrame, modes: dict[str, str]) -> DataFrame:
+def parse_research_responses(calls: DataFrame, modes: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Ids, tokens, cost and citations first (failures keep them), then the
-    answer text, the error kind, a preview and the findings."""
+    answer text, the error kind, a preview and the findings.  Columns named
+    in ``keep`` are carried through unchanged."""
     c = calls.filter(F.col("service") == "research").withColumns({
         "_transport": call_failed() | ~jsonx.is_json_object(F.col("body")),
         "_env": F.from_json(F.col("body"), RESEARCH_BODY),
@@ -196,21 +199,21 @@ def parse_research_responses(calls: DataFrame, modes: dict[str, str]) -> DataFra
     )
     c = c.withColumn("_kind", kind)
     kind = F.col("_kind")
-    keep = ~transport
+    ok_call = ~transport
     return c.select(
-        "call_id", "rcid", "preset",
-        F.when(keep, env["id"]).alias("response_id"),
-        F.when(keep, env["usage"]["input_tokens"]).alias("input_tokens"),
-        F.when(keep, env["usage"]["output_tokens"]).alias("output_tokens"),
-        F.when(keep, env["usage"]["total_tokens"]).alias("total_tokens"),
-        F.when(keep, env["usage"]["cost"]["total_cost"]).alias("cost"),
-        F.when(keep, citations).otherwise(F.array().cast("array<string>")).alias("citations"),
+        "call_id", "rcid", "preset", *keep,
+        F.when(ok_call, env["id"]).alias("response_id"),
+        F.when(ok_call, env["usage"]["input_tokens"]).alias("input_tokens"),
+        F.when(ok_call, env["usage"]["output_tokens"]).alias("output_tokens"),
+        F.when(ok_call, env["usage"]["total_tokens"]).alias("total_tokens"),
+        F.when(ok_call, env["usage"]["cost"]["total_cost"]).alias("cost"),
+        F.when(ok_call, citations).otherwise(F.array().cast("array<string>")).alias("citations"),
         kind.alias("error_kind"),
-        F.when(keep, F.substring(text, 1, PREVIEW_CHARS)).alias("preview"),
+        F.when(ok_call, F.substring(text, 1, PREVIEW_CHARS)).alias("preview"),
         F.when(kind.isNull(), F.coalesce(F.size(answer["findings"]), F.lit(0))).cast("int").alias("findings_count"),
         F.when(kind.isNull(), answer["genai_adoption_found"]).alias("adopted"),
-        F.when(keep, env["status"]).alias("response_status"),
-        F.when(keep, env["model"]).alias("model_used"),
+        F.when(ok_call, env["status"]).alias("response_status"),
+        F.when(ok_call, env["model"]).alias("model_used"),
         F.when(kind.isNull(), parsed).alias("answer_json"),
     )
 

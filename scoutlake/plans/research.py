@@ -27,11 +27,9 @@ def research_attempts(requests: DataFrame, calls: DataFrame, modes: dict[str, st
     """Research attempts in the log layout for requests (rcid, preset, priority,
     name, homepage_url, short_description) from the latest recorded research
     call of each key and preset.  Failures keep cost and tokens."""
-    latest = latest_calls(calls, "research", by_preset=True)
-    parsed = responses.parse_research_responses(latest, modes).drop("rcid", "preset")
-    meta = latest.select("call_id", "rcid", "preset", "http_status", F.col("error").alias("_call_err"),
-                         "duration_ms", "started_at")
-    outcome = meta.join(parsed, "call_id", "inner")
+    latest = latest_calls(calls, "research", by_preset=True).withColumn("_call_err", F.col("error"))
+    outcome = responses.parse_research_responses(
+        latest, modes, keep=("http_status", "_call_err", "duration_ms", "started_at"))
     j = requests.join(outcome, ["rcid", "preset"], "left")
     answer = F.from_json(F.col("answer_json"), FINDINGS_SCHEMA)
     missing = F.col("call_id").isNull()
