@@ -113,10 +113,9 @@ def candidate_extract(spark: SparkSession, tables_dir: str, min_priority: int =
     qualifying keys per priority and the qualifying keys without metadata."""
     scores, companies = load(spark, tables_dir, "score_log", "companies")
     cands = selection.select_candidates(scores, companies, min_priority=min_priority, tag=tag)
-    q = selection.order_queue(cands).select("rcid", "queue_rank")
-    rows = cands.join(q, "rcid", "inner").select(
-        "rcid", "name", "homepage_url", "short_description", "research_priority_score", "online_presence_score",
-        "category_list", "queue_rank")
+    rows = selection.order_queue(cands).select(
+        "rcid", "name", "homepage_url", "short_description", F.col("priority").alias("research_priority_score"),
+        "online_presence_score", "category_list", "queue_rank")
     if out_dir:
         s = scores if tag is None else scores.filter(F.col("tag") == tag)
         write_dataset(rows, f"{out_dir}/candidates", ["queue_rank"])
