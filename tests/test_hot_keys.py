@@ -131,7 +131,7 @@ def test_rate_audit_with_a_burst(spark):
         service = "search" if i % 3 else rnd.choice(["score", "site"])
         second = rnd.randrange(0, 300) if service == "search" else rnd.randrange(0, 3600)
         calls.append((i + 1, service, second))
-    calls.append((601, "search", calls[0][2]))  # a tie in time with an earlier call
+    calls.append((601, "search", calls[1][2]))  # a tie in time with an earlier search call
     df = spark.createDataFrame(calls, "call_id long, service string, sec long").withColumn(
         "started_at", F.timestamp_seconds("sec")).repartition(4)
     got = {r.call_id: (r.in_window, r.gap_s, r.breach) for r in rate_audit(df, limit=20, bucket_s=120).collect()}
