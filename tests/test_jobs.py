@@ -165,6 +165,10 @@ def test_enrich_with_callable_provider(spark):
             raise RuntimeError("boom")
         if req["rcid"] % 7 == 0:
             return {"status": 503, "error": "http_error: 503"}
+        if req["rcid"] % 11 == 0:
+            return {"status": 404, "error": "http_error: 404"}
+        if req["rcid"] % 13 == 0:
+            return {"status": 429, "body": "slow down"}
         return {"status": 200, "body": json.dumps({"rcid": req["rcid"]})}
 
     reqs = spark.range(1, 41).withColumnRenamed("id", "rcid")
@@ -172,6 +176,35 @@ def test_enrich_with_callable_provider(spark):
     assert len(out) == 40
     assert out[5].error.startswith("provider_error: RuntimeError") and out[5].status is None
     assert out[7].status == 503 and out[1].status == 200 and json.loads(out[1].body) == {"rcid": 1}
+    assert out[11].status == 404 and out[13].status == 429
+
+
+def test_retry_policy_of_live_calls():
+    from scoutlake.operators.enrich import retryable
+
+    assert retryable(429, None) and retryable(503, "http_error: 503") and retryable(None, "provider_error: Timeout")
+    assert not retryable(200, None) and not retryable(404, "http_error: 404") and not retryable(None, None)
+
+
+def test_enrich_retries_only_retryable_outcomes(spark):
+    from pyspark.sql import functions as F
+
+    from scoutlake.operators.enrich import enrich
+
+    def provider(req):  # a stand-in provider: odd keys get a quota answer, even keys a 404; made up for the test
+        return {"status": 429 if req["rcid"] % 2 else 404, "error": None, "body": str(req["rcid"])}
+
+    reqs = spark.range(1, 9).withColumnRenamed("id", "rcid")
+    counted = enrich(reqs, provider, "rcid", partitions=2, retries=2, base_delay_s=0.0)
+    acc = spark.sparkContext.accumulator(0)
+
+    def count_calls(req):  # counts calls through an accumulator, made up for the test
+        acc.add(1)
+        return provider(req)
+
+    enrich(reqs, count_calls, "rcid", partitions=2, retries=2, base_delay_s=0.0).write.format("noop").mode("overwrite").save()
+    assert acc.value == 4 * 3 + 4
+    assert counted.filter(F.col("status") == 429).count() == 4
 
 
 def test_company_csv_round_trip(spark, out_dir):
