@@ -222,6 +222,23 @@ def test_company_csv_round_trip(spark, out_dir):
     assert sorted(map(repr, back.select("rcid", "name", "description").collect())) == original
 
 
+def test_company_csv_split_read_keeps_line_order(spark, out_dir):
+    from scoutlake.sources.companies import TEXT_COLUMNS, read_companies_csv
+
+    rows = load(spark, data_dir("0.01"), "companies").select(
+        "seq", "rcid", *[F.regexp_replace(c, "[\\r\\n]", " ").alias(c) for c in TEXT_COLUMNS])
+    export_csv(rows, f"{out_dir}/flat", ["rcid", *TEXT_COLUMNS], single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(32 * 1024))
+    try:
+        back = read_companies_csv(spark, f"{out_dir}/flat", multi_line=False)
+        splits = spark.read.option("header", "true").csv(f"{out_dir}/flat").select("_metadata.file_block_start")
+        assert splits.distinct().count() > 1
+        got = [r.rcid for r in back.orderBy("seq").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [r.rcid for r in rows.orderBy("seq").collect()]
+
+
 def test_append_log_and_snapshot(spark, out_dir):
     from scoutlake.sources.logs import append_log, write_dataset
 
