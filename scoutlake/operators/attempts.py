@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,35 +30,44 @@ def search_error_empty(search: str = "search") -> Column:
     return is_empty_text(F.col(search)["error"])
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Column, extra: list[Column]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` value.
+def _pick(df: DataFrame, keys: Sequence[str], seq: str, prefer: Column | None = None,
+          extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per key: the row with the greatest ``seq`` among those where
+    ``prefer`` holds, else among all rows.  ``seq`` must be unique within a key
+    (line numbers and call ids are).  ``extra`` adds named aggregates per key.
 
-    A grouped ``max_by`` is partially aggregated before the shuffle, so a key
-    holding a third of all rows costs one row per map task, not one huge task.
-    """
+    The choice is a hash aggregate over narrow (key, seq) rows, combined
+    before the shuffle so a key holding a third of all rows costs one row per
+    map task; the chosen rows are then fetched with a join on (key, seq),
+    which spreads even the hottest key over all partitions by its line
+    numbers.  Keys match null-safely, so a null key is a group of its own."""
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row"), *extra)
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest], *[e for e in picked.columns if e not in keys + ["_row"]])
+    extra = extra or {}
+    aggs = [F.max(seq).alias("_last")]
+    if prefer is not None:
+        aggs.append(F.max(F.when(prefer, F.col(seq))).alias("_preferred"))
+    chosen = F.coalesce(F.col("_preferred"), F.col("_last")) if prefer is not None else F.col("_last")
+    picked = df.groupBy(*keys).agg(*aggs, *[c.alias(f"_x_{n}") for n, c in extra.items()]).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], chosen.alias("_picked_seq"), *[f"_x_{n}" for n in extra])
+    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], F.col(seq) == F.col("_picked_seq"))
+    return df.join(picked, on, "inner").select(
+        *keys, *[c for c in rest if c not in extra], *[F.col(f"_x_{n}").alias(n) for n in extra])
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], seq: str = "seq") -> DataFrame:
     """The row with the greatest ``seq`` per key, whatever its status."""
-    return _pick(df, keys, F.col(seq), [])
+    return _pick(df, keys, seq)
 
 
 def best_attempt(log: DataFrame, keys: Sequence[str] = ("rcid", "preset"), seq: str = "seq") -> DataFrame:
     """One attempt per key: the latest success, else the latest failure.
 
     Adds ``ok`` and ``first_seq`` (the key's first line, which gives the order
-    in which keys appeared).  Applying it to its own output changes nothing.
-    """
+    in which keys appeared).  Applying it to its own output changes nothing."""
     with_ok = log.withColumn("ok", ok("error")) if "ok" not in log.columns else log
-    extra = [F.min(seq).alias("first_seq")] if "first_seq" not in log.columns else [F.min("first_seq").alias("_fs")]
-    out = _pick(with_ok, keys, F.struct(F.col("ok"), F.col(seq)), extra)
-    if "_fs" in out.columns:
-        out = out.withColumn("first_seq", F.col("_fs")).drop("_fs")
-    return out
+    first = F.min("first_seq") if "first_seq" in log.columns else F.min(seq)
+    return _pick(with_ok, keys, seq, prefer=F.col("ok"), extra={"first_seq": first})
 
 
 def key_status(log: DataFrame, key: str = "rcid", success: Column | None = None) -> DataFrame:

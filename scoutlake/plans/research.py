@@ -4,6 +4,7 @@ tiered research, and keeping the best-attempt snapshot current."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -257,6 +258,12 @@ def upsert_best_attempts(spark: SparkSession, new_rows: DataFrame, snapshot_dir:
     except AnalysisException:
         current = None
     fresh = new.withColumn("first_seq", F.col("seq"))
+    if current is not None:
+        # A replayed batch brings back lines the snapshot already holds; the
+        # same line must not enter the merge twice.
+        held = current.select(*[F.col(c).alias(f"_h_{c}") for c in ("bucket", "rcid", "preset", "seq")])
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_h_{c}")) for c in ("bucket", "rcid", "preset", "seq")])
+        fresh = fresh.join(held, same, "left_anti")
     allr = fresh if current is None else current.unionByName(fresh)
     merged = attempts.best_attempt(allr, keys=("bucket", "rcid", "preset"))
     staged = work_dir(spark, "snapshot-stage") + f"/{uuid.uuid4().hex[:8]}"
