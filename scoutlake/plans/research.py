@@ -246,7 +246,10 @@ def upsert_best_attempts(spark: SparkSession, new_rows: DataFrame, snapshot_dir:
     buckets that new rows touch are read, merged with the best-attempt rule
     (applying it to the union equals the rule on the whole log, and merging
     the same rows twice changes nothing) and rewritten with dynamic partition
-    overwrite; every other bucket is left as it is."""
+    overwrite; every other bucket is left as it is.  A merge rewrites every
+    bucket its rows touch, so choose ``buckets`` so that one bucket holds
+    roughly 128 MB to 1 GB of snapshot: small batches then rewrite a small
+    share of it."""
     from scoutlake.plans.exports import PRODUCTION_LAYOUT
 
     snap_path, find_path = f"{snapshot_dir}/best", f"{snapshot_dir}/findings"
