@@ -2,8 +2,8 @@
 rows.  The bucketed and pre-aggregated operators must give the same answers
 as a plain Python walk over the rows, at small bucket widths (many buckets
 per hot group) and several partitionings.  All rows are made up for the
-tests, with odd ones mixed in: null and empty errors, null costs, repeated
-lines, fatal rows and ties in time."""
+tests, with odd ones mixed in: null and empty errors, null costs, null
+keys, repeated lines, fatal rows and ties in time."""
 
 import random
 import statistics
@@ -35,7 +35,7 @@ def attempts(spark):
         error = rnd.choice([None, None, None, "", "timeout", "HTTP 500"])
         cost = rnd.choice([None, Decimal("0.25"), Decimal("0.10"), Decimal("1.00")])
         fatal = run == "r2" and seq > 850 and rnd.random() < 0.05
-        rows.append((seq, run, rcid, rnd.choice(["deep", "quick"]), error, cost, fatal, rnd.randrange(0, 4),
+        rows.append((seq, run, rcid, rnd.choice(["deep", "quick", None]), error, cost, fatal, rnd.randrange(0, 4),
                      (base + timedelta(seconds=seq * 7)).isoformat()))
     rows.append((901,) + rows[-1][1:])  # a repeated line under a new line number
     schema = ("seq long, run_id string, rcid long, preset string, error string, cost_usd decimal(18,8), "
@@ -108,6 +108,7 @@ def test_best_and_last_rows_with_a_hot_key(attempts, parts):
     got_last = {(r.rcid, r.preset): r.seq for r in last_per_key(d, ["rcid", "preset"]).collect()}
     assert got_best == {k: v[0] for k, v in best.items()}
     assert got_last == last
+    assert any(p is None for _, p in last)
     assert sum(1 for r in rows if r[2] == HOT_KEY) * 3 >= len(rows)
 
 
