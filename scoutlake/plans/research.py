@@ -297,7 +297,9 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
     is sized from the remaining budget and an upper estimate of the unit cost,
     called on the executors, written to the log at once and read back; only
     its total spend and a fatal flag reach the driver.  The cap can be
-    overshot by at most one wave; a fatal answer stops all later waves.
+    overshot by at most one wave; a fatal answer stops the rest of its own
+    task (those requests are logged as skipped and stay pending) and all later
+    waves.
     ``provider(request) -> {"status", "error", "body"}`` returns a research
     response envelope as the body."""
     from scoutlake.operators.enrich import enrich
@@ -309,7 +311,8 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
     while start <= total and not fatal and (cap_usd is None or spent < cap_usd):
         size = wave_max if cap_usd is None else max(1, min(wave_max, int((cap_usd - spent) // unit_cost_max)))
         wave = queue.filter(F.col("queue_rank").between(start, start + size - 1))
-        outcomes = enrich(wave, provider, "rcid", partitions=partitions, rpm=rpm)
+        outcomes = enrich(wave, provider, "rcid", partitions=partitions, rpm=rpm,
+                          stop_on=lambda o: o["status"] in responses.AUTH_STATUS)
         calls = outcomes.select(
             F.col("request_key").cast("long").alias("rcid"), F.lit("research").alias("service"),
             F.col("status").alias("http_status"), "error", "duration_ms", "body",

@@ -179,6 +179,18 @@ def test_enrich_with_callable_provider(spark):
     assert out[11].status == 404 and out[13].status == 429
 
 
+def test_enrich_stops_its_task_after_a_fatal_answer(spark):
+    from scoutlake.operators.enrich import SKIPPED_AFTER_FATAL, enrich
+
+    def provider(req):  # a stand-in provider that refuses key 3, made up for the test
+        return {"status": 401, "error": "http_error: 401"} if req["rcid"] == 3 else {"status": 200, "body": "{}"}
+
+    reqs = spark.range(1, 7, numPartitions=1).withColumnRenamed("id", "rcid")
+    out = {int(r.request_key): r for r in enrich(reqs, provider, "rcid", stop_on=lambda o: o["status"] == 401).collect()}
+    assert [k for k, r in sorted(out.items()) if r.error == SKIPPED_AFTER_FATAL] == [4, 5, 6]
+    assert out[3].status == 401 and out[1].status == 200 and out[2].status == 200
+
+
 def test_retry_policy_of_live_calls():
     from scoutlake.operators.enrich import retryable
 
