@@ -295,7 +295,8 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
     ``queue`` holds requests (rcid, preset, priority, name, homepage_url,
     short_description) and ``queue_rank`` (1.. in research order).  Each wave
     is sized from the remaining budget and an upper estimate of the unit cost,
-    called on the executors, written to the log at once and read back; only
+    called on the executors, its raw answers written at once (``calls-*``
+    beside the log batches) and read back, then written to the log; only
     its total spend and a fatal flag reach the driver.  The cap can be
     overshot by at most one wave; a fatal answer stops the rest of its own
     task (those requests are logged as skipped and stay pending) and all later
@@ -311,8 +312,12 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
     while start <= total and not fatal and (cap_usd is None or spent < cap_usd):
         size = wave_max if cap_usd is None else max(1, min(wave_max, int((cap_usd - spent) // unit_cost_max)))
         wave = queue.filter(F.col("queue_rank").between(start, start + size - 1))
-        outcomes = enrich(wave, provider, "rcid", partitions=partitions, rpm=rpm,
-                          stop_on=lambda o: o["status"] in responses.AUTH_STATUS)
+        # The provider answers are written once, straight away, and read back:
+        # every later step reads the copy, so no plan re-runs paid calls.
+        answered = f"{log_dir}/calls-{run_id}-{uuid.uuid4().hex[:12]}"
+        enrich(wave, provider, "rcid", partitions=partitions, rpm=rpm,
+               stop_on=lambda o: o["status"] in responses.AUTH_STATUS).write.mode("errorifexists").parquet(answered)
+        outcomes = spark.read.parquet(answered)
         calls = outcomes.select(
             F.col("request_key").cast("long").alias("rcid"), F.lit("research").alias("service"),
             F.col("status").alias("http_status"), "error", "duration_ms", "body",

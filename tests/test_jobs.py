@@ -265,6 +265,29 @@ def test_append_log_and_snapshot(spark, out_dir):
     assert spark.read.json(f"{out_dir}/snap").count() == 3
 
 
+def test_research_waves_call_each_request_once(spark, out_dir):
+    from scoutlake.plans.research import research_waves
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def provider(req):  # a stand-in research service that counts its calls, made up for the test
+        calls.add(1)
+        answer = {"genai_adoption_found": False, "findings": [], "no_finding_reason": "no_evidence"}
+        body = {"id": f"r{req['rcid']}", "status": "completed", "output_text": json.dumps(answer),
+                "usage": {"input_tokens": 1, "output_tokens": 1, "total_tokens": 2, "cost": {"total_cost": 0.1}}}
+        return {"status": 200, "body": json.dumps(body)}
+
+    queue = spark.range(1, 13).select(
+        F.col("id").alias("rcid"), F.lit("deep").alias("preset"), F.lit(4).alias("priority"),
+        F.concat(F.lit("c"), F.col("id")).alias("name"), F.lit(None).cast("string").alias("homepage_url"),
+        F.lit(None).cast("string").alias("short_description"), F.col("id").alias("queue_rank"))
+    got = research_waves(spark, queue, provider, f"{out_dir}/log", "run1", {"deep": "strict"}, cap_usd=None,
+                         unit_cost_max=0.1, wave_max=5, partitions=3)
+    got.collect()
+    got.count()
+    assert got.count() == 12 and calls.value == 12
+
+
 def test_research_waves_stop_at_cap_and_fatal(spark, out_dir):
     from scoutlake.plans.research import research_waves
 
