@@ -119,7 +119,8 @@ def with_extracts(df: DataFrame, text: Column, outs: dict[str, str]) -> DataFram
     the object that mode recovers from ``text``.  The modes share the staged
     steps of ``with_extract``: the outer candidate is checked once and the
     character scan runs only when it is not already one object."""
-    outer, ok, start, end, strict, bal = ("_x_outer", "_x_ok", "_x_start", "_x_end", "_x_strict", "_x_bal")
+    outer, ok, start, end, strict, bal = ("_modes_outer", "_modes_ok", "_modes_start", "_modes_end",
+                                          "_modes_strict", "_modes_bal")
     d = df.withColumns({outer: candidate(text, "outer"), start: F.instr(text, "{"), strict: strip_ws(text)})
     d = d.withColumn(ok, is_json_object(F.col(outer)))
     d = d.withColumn(end, F.when(~F.col(ok) & (F.col(start) > 0), balanced_end(F.substring(text, F.col(start), 1 << 30))))
