@@ -185,8 +185,6 @@ def build_tier_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     prompt lists the findings of the company's latest quick answer as signals,
     with that answer's escalation reason, and the full prompt lists the
     findings of the latest deeper answer.  Missing parts get fallbacks."""
-    from scoutlake.plans.research import tier_chain
-
     companies, templates, calls, presets = load(spark, tables_dir, "companies", "prompt_templates", "provider_calls", "presets")
     bodies = {r["template_id"]: r["body"] for r in templates.filter(F.col("stage") == "tier").limit(100).collect()}
     base = selection.valid_company_keys(companies, ["name", "homepage_url", "short_description"])
