@@ -264,9 +264,14 @@ def review_sample(results: DataFrame, n: int = 10) -> DataFrame:
     r = results.filter(ok("error") & (F.coalesce(F.size("findings"), F.lit(0)) > 0)).select(
         "rcid", "seq", "preset", F.size("findings").alias("findings"), F.get(F.col("findings"), 0).alias("first")
     )
-    per = r.groupBy("rcid").agg(
-        F.max_by(F.struct("seq", "preset", "findings", "first"), F.struct(F.col("findings"), -F.col("seq"))).alias("b")
-    ).select("rcid", "b.*")
+    # Per company the attempt with most findings, ties to the earlier line:
+    # the greatest (findings, -seq) is chosen over narrow rows and the attempt
+    # fetched with a join on (rcid, seq), so no finding is carried through
+    # the aggregate.
+    chosen = r.groupBy("rcid").agg(F.max(F.struct("findings", (-F.col("seq")).alias("neg_seq"))).alias("_b")).select(
+        F.col("rcid").alias("_rcid"), (-F.col("_b.neg_seq")).alias("_seq"))
+    per = r.join(chosen, (F.col("rcid") == F.col("_rcid")) & (F.col("seq") == F.col("_seq")), "inner").select(
+        "rcid", "seq", "preset", "findings", "first")
     top = per.orderBy(F.col("findings").desc(), F.col("seq")).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(F.col("findings").desc(), F.col("seq"))).cast("int").alias("review_rank"),
