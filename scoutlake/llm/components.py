@@ -1,0 +1,55 @@
+"""Connected components of a graph held in a DataFrame of links.
+
+Alternates two steps until nothing changes: every node ties its larger
+neighbours to its smallest neighbour, then its smaller neighbours.  Links turn
+into stars around the smallest node of each component in a number of rounds
+that grows with the logarithm of the component's diameter.  Links never
+leave the executors, and each round ends with a checkpoint in
+``spark.checkpoint.dir``, so a lost executor costs one round at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutlake.session import checkpoint_root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Writes the rows to the shared checkpoint folder and reads them from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _star(links: DataFrame, larger: bool) -> DataFrame:
+    """One step over links (a, b).  ``larger``: over both directions, moving a
+    node's larger neighbours; else over links to smaller nodes only."""
+    if larger:
+        near = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        near = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = near.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+    joined = near.join(least, "a")
+    if larger:
+        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            least.select("a", F.col("m").alias("b")))
+    return moved.where("a <> b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Per linked node its component: columns ``node`` and ``component``, the
+    smallest node reachable.  ``links`` has two columns of type long; links with
+    a null end or of a node with itself are ignored, repeats don't matter."""
+    a, b = links.columns
+    links = checkpointed(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct())
+    state = None
+    while True:
+        links = checkpointed(_star(_star(links, larger=True), larger=False))
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct())
+        state = now
