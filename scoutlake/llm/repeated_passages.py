@@ -71,6 +71,17 @@ def segments(text: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64),) * 4
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes: first the lowest byte of all, then the next.  Leading zeros so
+    lie together and take next to no room in the compressed shuffle."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 def _packed(bucket: np.ndarray, buckets: int, columns: list[np.ndarray], owners: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
     """Rows dealt to buckets, each bucket's as one row of byte columns."""
     order = np.argsort(bucket, kind="stable")
@@ -79,8 +90,8 @@ def _packed(bucket: np.ndarray, buckets: int, columns: list[np.ndarray], owners:
     for b in np.flatnonzero(np.diff(cuts)):
         at = order[cuts[b]:cuts[b + 1]]
         used, owner = np.unique(columns[0][at], return_inverse=True)
-        rows.append([int(b), *(o[used].tobytes() for o in owners), owner.astype(np.uint32).tobytes(),
-                     *(c[at].astype(t).tobytes() for c, t in zip(columns[1:], TYPES[3:]))])
+        rows.append([int(b), *(_planes(o[used]) for o in owners), _planes(owner.astype(np.uint32)),
+                     *(_planes(c[at].astype(t)) for c, t in zip(columns[1:], TYPES[3:]))])
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(8)],
                                       ["bucket", *NAMES])
 
@@ -89,7 +100,7 @@ def _unpacked(table: pa.Table) -> list[np.ndarray]:
     """Document, text key and the columns after ``owner`` of all rows of a bucket."""
     out = []
     for row in table.to_pylist():
-        doc, key, owner, *rest = (np.frombuffer(row[n], t) for n, t in zip(NAMES, TYPES))
+        doc, key, owner, *rest = (_from_planes(row[n], t) for n, t in zip(NAMES, TYPES))
         out.append((doc[owner], key[owner], *rest))
     return [np.concatenate(c) for c in zip(*out)]
 
