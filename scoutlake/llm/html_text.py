@@ -115,7 +115,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch.column("host").to_pylist(), text_bytes(batch.column("html"))):
             found, elements = blocks(page.decode("utf-8", "replace"))
             own = {e.key for e in elements if e.parent and not e.article}
-            article = xxhash.xxh3_64_intdigest("\n".join(t for e, t in found if e.article)) >> 1
+            marked = [t for e, t in found if e.article] or [t for _, t in found]
+            article = xxhash.xxh3_64_intdigest("\n".join(marked)) >> 1
             hosts += [host] * len(own)
             keys += own
             articles += [article] * len(own)

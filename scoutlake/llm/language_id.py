@@ -106,6 +106,8 @@ class WordScores(dict):
         return value
 
     def of(self, words: list[str]) -> np.ndarray:
+        if not self.model.languages:
+            return np.zeros((len(words), 0), np.float32)
         if len(self) > WORDS_REMEMBERED:
             self.clear()
             self.table = self.table[:0]

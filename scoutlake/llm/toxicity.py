@@ -24,6 +24,7 @@ WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6)
 BLOCK = 64
 NEAREST = 15
+LEAST_DEVIATIONS = 7
 
 
 def terms_of(word: str) -> set[str]:
@@ -151,10 +152,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
         "term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 3")
     size = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     clean, toxic = size.get(0, 0) + 1.0, size.get(1, 0) + 1.0
-    # How surely the term is more frequent in one class, in standard deviations.
-    odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
-    sure = odds / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    kept = counted.withColumn("sure", sure).where("abs(sure) >= 3.5").orderBy(F.desc(F.abs("sure")), "term").limit(most_terms)
+    # How far the term's shares in the two classes lie apart, in standard deviations.
+    share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    sure = (F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    kept = counted.withColumn("sure", sure).where(F.abs("sure") >= LEAST_DEVIATIONS).orderBy(F.desc(F.abs("sure")), "term").limit(most_terms)
     weights = {r["term"]: float(np.log((clean + toxic) / (r["clean"] + r["toxic"]))) for r in kept.collect()}
     vocabulary = Vocabulary(weights)
     rows = examples.select("doc_id", "toxic", "text").mapInArrow(
