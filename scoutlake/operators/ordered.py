@@ -117,11 +117,6 @@ def budget_cutoff(attempts: DataFrame, params: DataFrame, count_failed_cost: boo
     )
     r = r.withColumn("_blocked", blocked)
     out_cols = [F.col("seq"), F.col("run_id"), F.col("spent_before").cast("decimal(28,8)").alias("spent_before")]
-    # With no negative cost, spend before a line never falls, so a blocked
-    # line blocks every later one and a line is admitted exactly when it is
-    # not blocked.  The check reads one column with a pushed-down filter.
-    if rows.filter(F.col("cost_usd") < 0).limit(1).count() == 0:
-        return r.select(*out_cols, (~F.col("_blocked")).alias("admitted"))
     first_block = r.filter("_blocked").groupBy("run_id").agg(F.min("seq").alias("_first_block"))
     out = r.join(first_block, "run_id", "left")
     admitted = F.col("_first_block").isNull() | (F.col("seq") < F.col("_first_block"))
@@ -170,29 +165,44 @@ def assign_batches(df: DataFrame, size: int = 200, order_by: str = "seq", width:
     return p.select(order_by, "position", batch.alias("batch"), (F.col("position") - batch * size).cast("int").alias("pos_in_batch"))
 
 
-def rate_audit(calls: DataFrame, limit: int = 5, window_s: int = 60, bucket_s: int = 600) -> DataFrame:
+def rate_audit(calls: DataFrame, limit: int = 5, window_s: int = 60, bucket_s: int = 600,
+               per_second: int | None = None) -> DataFrame:
     """Per call: calls of the same service in the trailing window (t - 60 s, t],
     seconds since the previous call (by start, then id) and whether the limit
-    was broken.
-
-    Calls are cut into time buckets per service; each bucket also receives the
-    calls of the last ``window_s`` seconds before it, so the range window sees
-    its full frame, and the previous bucket's last call fills the gap of a
-    bucket's first call.  No service is ever held in one task."""
+    was broken, or, with ``per_second``, more calls than that fell in the
+    trailing second.
+
+    Each call adds one at its start and takes it off again when it leaves the
+    window, so a running sum counts the window's calls in linear time however
+    dense they are.  Calls are cut into time buckets per service; each bucket
+    also receives the calls of the last ``window_s`` seconds before it, and the
+    previous bucket's last call fills the gap of a bucket's first call.  No
+    service is ever held in one task."""
     if bucket_s < window_s:
         raise ValueError("bucket_s must be at least window_s")
     us = 1_000_000
-    c = calls.select("call_id", "service", "started_at", F.unix_micros("started_at").alias("_t"))
+    c = calls.select("call_id", "service", F.unix_micros("started_at").alias("_t"))
     c = c.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_s * us)))
     near_next = F.floor((F.col("_t") + F.lit(window_s * us)) / F.lit(bucket_s * us))
     ctx = c.filter(near_next > F.col("_b")).withColumn("_b", near_next).withColumn("_ctx", F.lit(True))
-    allr = c.withColumn("_ctx", F.lit(False)).unionByName(ctx)
-    frame = Window.partitionBy("service", "_b").orderBy("_t").rangeBetween(-(window_s * us - 1), 0)
-    prev = Window.partitionBy("service", "_b").orderBy("_t", "call_id")
-    w = allr.select(
+    starts = c.withColumn("_ctx", F.lit(False)).unionByName(ctx).withColumns({
+        "_call": F.lit(True), "_window": F.lit(1), "_second": F.lit(1)})
+
+    def leaves(seconds: int, window: int, second: int) -> DataFrame:
+        return starts.withColumns({
+            "_t": F.col("_t") + seconds * us, "_call": F.lit(False), "_ctx": F.lit(True),
+            "_window": F.lit(window), "_second": F.lit(second)})
+
+    events = starts.unionByName(leaves(window_s, -1, 0))
+    if per_second is not None:
+        events = events.unionByName(leaves(1, 0, -1))
+    before = Window.partitionBy("service", "_b").orderBy("_t", "call_id").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("service", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w = events.select(
         "*",
-        F.count(F.lit(1)).over(frame).alias("in_window"),
-        F.lag("_t").over(prev).alias("_prev_t"),
+        F.max(F.when(F.col("_call"), F.col("_t"))).over(before).alias("_prev_t"),
+        F.sum("_window").over(upto).alias("in_window"),
+        F.sum("_second").over(upto).alias("_in_second"),
     ).filter(~F.col("_ctx"))
     lasts = c.groupBy("service", "_b").agg(F.max("_t").alias("_last"))
     carry = lasts.select(
@@ -201,4 +211,7 @@ def rate_audit(calls: DataFrame, limit: int = 5, window_s: int = 60, bucket_s: i
     )
     j = w.join(carry, ["service", "_b"], "left")
     gap = (F.col("_t") - F.coalesce(F.col("_prev_t"), F.col("_carry"))) / F.lit(float(us))
-    return j.select("call_id", "service", "in_window", gap.alias("gap_s"), (F.col("in_window") > limit).alias("breach"))
+    breach = F.col("in_window") > limit
+    if per_second is not None:
+        breach = breach | (F.col("_in_second") > per_second)
+    return j.select("call_id", "service", "in_window", gap.alias("gap_s"), breach.alias("breach"))

@@ -180,24 +180,25 @@ def budget_projection(results: DataFrame, budget: float = 4000, n5: int = 4400,
     companies the budget covers at the mean and median, the cost of all
     priority 5 and of 4 plus 5, and a verdict: 'full', 'p5_plus' (with how many
     priority 4 fit) or 'insufficient'.  Meeting the budget exactly is affordable."""
-    c = results.filter(ok("error") & F.col("cost_usd").isNotNull()).select("preset", "cost_usd")
-    mean = c.groupBy("preset").agg(F.avg("cost_usd").alias("_mean"))
-    med = exact_median(c, ["preset"], "cost_usd")
-    j = mean.join(med, "preset", "left").filter(F.col("_mean") > 0)
-    b = F.lit(budget).cast("decimal(20,8)")
-    m = F.col("_mean")
-    cost_p5 = m * F.lit(n5)
-    cost_all = m * F.lit(n4 + n5)
-    verdict = F.when(cost_all <= b, F.lit("full")).when(cost_p5 <= b, F.lit("p5_plus")).otherwise(F.lit("insufficient"))
-    return j.select(
+    c = results.filter(ok("error") & F.col("cost_usd").isNotNull()).select("preset", F.col("cost_usd").cast("decimal(18,8)").alias("cost_usd"))
+    sums = c.groupBy("preset").agg(F.sum("cost_usd").alias("_sum"), F.count("*").cast("decimal(12,0)").alias("_n"))
+    # Everything is compared and divided as whole multiples of the sum: a mean
+    # would be rounded and could turn a budget met exactly into one missed.
+    j = sums.join(exact_median(c, ["preset"], "cost_usd"), "preset", "left").filter(F.col("_sum") > 0)
+    j = j.withColumn("_budget", F.lit(budget).cast("decimal(16,8)"))
+    paid = F.col("_budget") * F.col("_n")
+    cost_p5, cost_all = F.col("_sum") * F.lit(n5), F.col("_sum") * F.lit(n4 + n5)
+    verdict = F.when(cost_all <= paid, F.lit("full")).when(cost_p5 <= paid, F.lit("p5_plus")).otherwise(F.lit("insufficient"))
+    n = F.col("_n").cast("double")
+    return j.withColumns({"_paid": paid, "_left": paid - cost_p5}).select(
         "preset",
-        m.cast("double").alias("cost_mean"),
-        F.floor(b / m).cast("long").alias("by_mean"),
-        F.when(F.col("median") != 0, F.floor(b / F.col("median"))).cast("long").alias("by_median"),
-        cost_p5.cast("double").alias("cost_p5"),
-        cost_all.cast("double").alias("cost_all"),
+        (F.col("_sum").cast("double") / n).alias("cost_mean"),
+        F.expr("_paid div _sum").alias("by_mean"),
+        F.when(F.col("median") != 0, F.floor(F.col("_budget") / F.col("median"))).cast("long").alias("by_median"),
+        (cost_p5.cast("double") / n).alias("cost_p5"),
+        (cost_all.cast("double") / n).alias("cost_all"),
         verdict.alias("verdict"),
-        F.when(verdict == "p5_plus", F.floor((b - cost_p5) / m)).cast("long").alias("extra_p4"),
+        F.when(verdict == "p5_plus", F.expr("_left div _sum")).alias("extra_p4"),
     )
 
 

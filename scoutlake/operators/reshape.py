@@ -128,7 +128,7 @@ def normalize_search_log(search_log: DataFrame) -> DataFrame:
         search_answer().alias("answer"),
         F.coalesce(s["result_count"], F.lit(0)).alias("result_count"),
         null_to_empty(s["error"]).alias("search_error"),
-        F.coalesce(F.size(results), F.lit(0)).cast("int").alias("hits"),
+        F.greatest(F.size(results), F.lit(0)).cast("int").alias("hits"),
         F.coalesce(
             F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x) / F.nullif(F.size(scores), F.lit(0)),
             F.lit(0.0),
@@ -140,7 +140,7 @@ def usable_searches(search_log: DataFrame) -> DataFrame:
     """Attempts whose search succeeded, dead sites and zero hits included,
     repeats kept."""
     return search_log.filter(search_ok()).withColumn(
-        "hits", F.coalesce(F.size("search.raw_response.results"), F.lit(0)).cast("int")
+        "hits", F.greatest(F.size("search.raw_response.results"), F.lit(0)).cast("int")
     )
 
 
@@ -160,7 +160,7 @@ def normalize_results(results: DataFrame) -> DataFrame:
         F.when(is_empty_or_null(first("preset")), F.lit("unknown")).otherwise(first("preset")).alias("preset"),
         F.coalesce(first("priority", "research_priority_score").cast("int"), F.lit(0)).alias("priority"),
         F.coalesce(first("genai_adoption_found").cast("boolean"), F.lit(False)).alias("adopted"),
-        F.coalesce(F.size(first("findings")), F.lit(0)).cast("int").alias("findings"),
+        F.greatest(F.size(first("findings")), F.lit(0)).cast("int").alias("findings"),
         first("cost_usd", "cost").cast("decimal(18,8)").alias("cost"),
         ok(first("error")).alias("ok"),
         F.when(first("run_id").isNull(), F.lit("experiment")).otherwise(F.lit("production")).alias("layout"),

@@ -12,10 +12,6 @@ from scoutlake.functions.urls import is_valid_http_url
 from scoutlake.operators.attempts import last_per_key
 from scoutlake.operators.ordered import positions
 
-# Row limits up to this size use Spark's per-group limit pushdown; larger
-# ones (or "all") use bucketed positions so no task holds a whole stratum.
-WINDOW_LIMIT_MAX = 1000
-
 
 def company_keys(companies: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Company lines with an integer key (trimmed, all ASCII digits) as rcid,
@@ -70,14 +66,9 @@ def ranked_limit(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
                  name: str, bucket=None) -> DataFrame:
     """Rows ranked 1..n per partition in order (all rows when n is None).
 
-    Small n uses ``row_number`` with a rank filter, which Spark turns into a
-    per-partition limit before the shuffle.  Large or unbounded n uses bucketed
-    positions, so a huge stratum never lands in a single task."""
-    if n is not None and 0 < n <= WINDOW_LIMIT_MAX:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
-    order_cols = [c if isinstance(c, str) else c for c in order_by]
-    ranked = positions(df, order_cols, partition_by, bucket=bucket, name=name)
+    Positions are counted in buckets, so a huge stratum never lands in a single
+    task."""
+    ranked = positions(df, order_by, partition_by, bucket=bucket, name=name)
     return ranked if n is None else ranked.filter(F.col(name) <= n)
 
 

@@ -186,7 +186,7 @@ def build_tier_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     with that answer's escalation reason, and the full prompt lists the
     findings of the latest deeper answer.  Missing parts get fallbacks."""
     companies, templates, calls, presets = load(spark, tables_dir, "companies", "prompt_templates", "provider_calls", "presets")
-    bodies = {r["template_id"]: r["body"] for r in templates.filter(F.col("stage") == "tier").limit(100).collect()}
+    bodies = {r["template_id"]: r["body"] for r in templates.filter(F.col("stage") == "tier").collect()}
     base = selection.valid_company_keys(companies, ["name", "homepage_url", "short_description"])
     base = base.withColumn("_k", F.col("rcid").try_cast("long"))
     chain = [p for p, _ in tier_chain(presets)]

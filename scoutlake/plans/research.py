@@ -4,6 +4,7 @@ tiered research, and keeping the best-attempt snapshot current."""
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from scoutlake.plans.common import load
 from scoutlake.plans.exports import EXPERIMENT_LAYOUT, finding_rows
 from scoutlake.plans.logstore import append_batch, next_seq, number_rows, whole_log
 from scoutlake.plans.screening import iso_utc
-from scoutlake.session import work_dir
+from scoutlake.session import checkpoint_root, work_dir
 from scoutlake.sources.logs import export_csv
 
 FINDINGS_SCHEMA = "struct<findings:array<struct<finding_id:int, AI_tool_used:string, use_case:string, business_function:string, evidence_description:string, source_url:string, source_type:string>>, no_finding_reason:string>"
@@ -28,6 +29,7 @@ def research_attempts(requests: DataFrame, calls: DataFrame, modes: dict[str, st
     """Research attempts in the log layout for requests (rcid, preset, priority,
     name, homepage_url, short_description) from the latest recorded research
     call of each key and preset.  Failures keep cost and tokens."""
+    calls = calls.join(requests.select("rcid", "preset"), ["rcid", "preset"], "left_semi")
     latest = latest_calls(calls, "research", by_preset=True).withColumn("_call_err", F.col("error"))
     outcome = responses.parse_research_responses(
         latest, modes, keep=("http_status", "_call_err", "duration_ms", "started_at"))
@@ -72,7 +74,7 @@ def research_pass(spark: SparkSession, tables_dir: str, preset: str = "deep", n:
     scores, companies, base, calls, presets = load(
         spark, tables_dir, "score_log", "companies", "research_log", "provider_calls", "presets")
     log_dir = log_dir or work_dir(spark, "research_log")
-    run_id = run_id or f"research_{preset}"
+    run_id = run_id or f"research_{preset}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
     log = whole_log(spark, base, log_dir, schemas.RESEARCH_LOG)
     cands = selection.select_candidates(scores, companies)
     sample = selection.stratified_sample(cands, n=n, priorities=priorities, seed=seed)
@@ -125,23 +127,32 @@ TIER_STAGES = ("2A", "2B", "3")
 SCREENED_STAGE = "1"
 
 
-def tier_chain(presets: DataFrame, max_len: int = 10) -> list[tuple[str, float]]:
+def tier_chain(presets: DataFrame) -> list[tuple[str, float]]:
     """Tier presets in escalation order (root first) with unit costs, from the
-    small preset configuration table."""
+    preset configuration table.  A chain of any length is followed whole; two
+    chains, or a chain that runs in a circle, are a configuration error."""
     rows = presets.filter(F.col("preset").startswith("tier-") | F.col("next_tier").isNotNull()).select(
-        "preset", "next_tier", "unit_cost_usd").limit(1000).collect()
-    nxt = {r["preset"]: r["next_tier"] for r in rows}
+        "preset", "next_tier", "unit_cost_usd").collect()
+    following = {r["preset"]: r["next_tier"] for r in rows}
     cost = {r["preset"]: r["unit_cost_usd"] for r in rows}
-    targets = {v for v in nxt.values() if v}
-    roots = sorted(p for p in nxt if p not in targets)
-    chain: list[tuple[str, float]] = []
-    cur = roots[0] if roots else None
-    while cur and cur in nxt and len(chain) < max_len:
-        chain.append((cur, cost[cur]))
-        cur = nxt[cur]
+    roots = sorted(following.keys() - set(following.values()))
+    if len(roots) > 1:
+        raise ValueError(f"several tier chains begin in the presets: {', '.join(roots)}")
+    chain = []
+    tier = roots[0] if roots else None
+    while tier in following:
+        chain.append((tier, cost[tier]))
+        tier = following.pop(tier)
+    if following:
+        raise ValueError(f"tier presets that no chain reaches: {', '.join(sorted(following))}")
     return chain
 
 
+def tier_label(k: int) -> str:
+    """Stage label of the tier at place ``k`` of the chain."""
+    return TIER_STAGES[k] if k < len(TIER_STAGES) else str(k + 1)
+
+
 def _tier_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid company with the outcome of its escalation along the tier
     chain, and ``_first_call``, the start of its first tier call.
@@ -179,7 +190,7 @@ def _tier_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = F.lit(0)
     cost = F.lit(0).cast("decimal(28,8)")
     for k, (_, unit) in enumerate(chain):
-        stage = F.when(F.col(f"_s{k}"), F.lit(TIER_STAGES[k] if k < len(TIER_STAGES) else str(k + 2))).otherwise(stage)
+        stage = F.when(F.col(f"_s{k}"), F.lit(tier_label(k))).otherwise(stage)
         run = run + F.col(f"_s{k}").cast("int")
         cost = cost + F.when(F.col(f"_s{k}"), F.lit(unit).cast("decimal(18,8)")).otherwise(F.lit(0).cast("decimal(18,8)"))
     return walk.select(
@@ -212,6 +223,7 @@ def stage_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     for the percentage comes from the same aggregate; it is added with a
     window over the per-run rows, which number one per day."""
     walk = _tier_walk(spark, tables_dir)
+    stages = [tier_label(k) for k in range(max(len(TIER_STAGES), len(tier_chain(load(spark, tables_dir, "presets")))))]
     run_id = F.when(F.col("_first_call").isNotNull(), F.concat(
         F.lit("tiered_"), F.date_format(F.to_utc_timestamp("_first_call", F.current_timezone()), "yyyyMMdd")))
     a = walk.withColumn("run_id", run_id).groupBy("run_id").agg(
@@ -219,11 +231,11 @@ def stage_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by("rcid", F.struct("last_call_at", "rcid")).alias("last_rcid"),
         F.sum("total_cost").cast("decimal(28,8)").alias("cost"),
         F.sum("n_findings").cast("long").alias("findings"),
-        *[F.count_if(F.col("stage_reached") == s).alias(f"stage_{s}") for s in TIER_STAGES],
+        *[F.count_if(F.col("stage_reached") == s).alias(f"stage_{s}") for s in stages],
     )
     a = a.withColumn("_total", F.sum("processed").over(Window.partitionBy())).filter(F.col("run_id").isNotNull())
     return a.select(
-        "run_id", "processed", "last_rcid", "cost", "findings", *[f"stage_{s}" for s in TIER_STAGES],
+        "run_id", "processed", "last_rcid", "cost", "findings", *[f"stage_{s}" for s in stages],
         reports._ratio(F.col("processed") * 100, F.col("_total")).alias("pct_complete"),
         F.try_divide(F.col("cost"), F.col("processed")).cast("decimal(28,8)").alias("mean_cost"),
     )
@@ -269,14 +281,15 @@ def upsert_best_attempts(spark: SparkSession, new_rows: DataFrame, snapshot_dir:
         fresh = fresh.join(held, same, "left_anti")
     allr = fresh if current is None else current.unionByName(fresh)
     merged = attempts.best_attempt(allr, keys=("bucket", "rcid", "preset"))
-    staged = work_dir(spark, "snapshot-stage") + f"/{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(staged)
-    merged = spark.read.parquet(staged)
+    # The merge reads the buckets it is about to overwrite, so it is written aside
+    # first; Spark removes the checkpoint once nothing uses it any more.
+    checkpoint_root(spark)
+    merged = merged.repartition("bucket").checkpoint()
     opts = {"partitionOverwriteMode": "dynamic"}
     merged.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(snap_path)
     findings = finding_rows(merged.drop("ok", "first_seq"), PRODUCTION_LAYOUT)
     findings = findings.join(merged.select("seq", "bucket"), "seq", "inner")
-    findings.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(find_path)
+    findings.repartition("bucket").write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(find_path)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -289,7 +302,7 @@ def read_snapshot_findings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str, run_id: str,
                    modes: dict[str, str], cap_usd: float | None, unit_cost_max: float, wave_max: int = 10_000,
-                   partitions: int | None = None, rpm: float | None = None) -> DataFrame:
+                   partitions: int | None = None, rpm: float | None = None, presets: DataFrame | None = None) -> DataFrame:
     """Research a queue with a live provider in budgeted waves.
 
     ``queue`` holds requests (rcid, preset, priority, name, homepage_url,
@@ -302,7 +315,9 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
     task (those requests are logged as skipped and stay pending) and all later
     waves.
     ``provider(request) -> {"status", "error", "body"}`` returns a research
-    response envelope as the body."""
+    response envelope as the body.  With ``presets`` the request also has its
+    preset's ``model``, ``max_steps`` and ``supports_schema``.  A company may be queued
+    under several presets; each attempt gets its own answer."""
     from scoutlake.operators.enrich import enrich
 
     first, total = queue.agg(F.min("queue_rank"), F.max("queue_rank")).first()
@@ -314,18 +329,21 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
         wave = queue.filter(F.col("queue_rank").between(start, start + size - 1))
         # The provider answers are written once, straight away, and read back:
         # every later step reads the copy, so no plan re-runs paid calls.
+        asked = wave.withColumn("request_key", F.to_json(F.struct("rcid", "preset")))
+        if presets is not None:
+            asked = asked.join(presets.select("preset", "model", "max_steps", "supports_schema"), "preset", "left")
         answered = f"{log_dir}/calls-{run_id}-{uuid.uuid4().hex[:12]}"
-        enrich(wave, provider, "rcid", partitions=partitions, rpm=rpm,
+        enrich(asked, provider, "request_key", partitions=partitions, rpm=rpm,
                stop_on=lambda o: o["status"] in responses.AUTH_STATUS).write.mode("errorifexists").parquet(answered)
         outcomes = spark.read.parquet(answered)
         calls = outcomes.select(
-            F.col("request_key").cast("long").alias("rcid"), F.lit("research").alias("service"),
+            F.from_json("request_key", "rcid long, preset string").alias("_key"), F.lit("research").alias("service"),
             F.col("status").alias("http_status"), "error", "duration_ms", "body",
             F.current_timestamp().alias("started_at"),
-        ).join(wave.select("rcid", "preset", "queue_rank"), "rcid").withColumn("call_id", F.col("queue_rank"))
+        ).select("_key.*", "*").drop("_key").join(wave.select("rcid", "preset", "queue_rank"), ["rcid", "preset"]).withColumn("call_id", F.col("queue_rank"))
         log = whole_log(spark, base, log_dir, schemas.RESEARCH_LOG)
         attempts_df = research_attempts(wave.drop("queue_rank"), calls.drop("queue_rank"), modes, run_id)
-        ranked = attempts_df.join(wave.select("rcid", "queue_rank"), "rcid")
+        ranked = attempts_df.join(wave.select("rcid", "preset", "queue_rank"), ["rcid", "preset"])
         rows = number_rows(ranked, next_seq(log), ["queue_rank"], bucket=F.floor(F.col("queue_rank") / F.lit(1 << 20)))
         batch = append_batch(spark, rows, log_dir, schemas.RESEARCH_LOG)
         totals = batch.agg(F.sum(F.coalesce("cost_usd", F.lit(0))).alias("c"), F.bool_or("fatal").alias("f")).first()

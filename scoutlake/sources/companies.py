@@ -29,12 +29,10 @@ def read_companies_csv(spark: SparkSession, path: str, multi_line: bool = True)
     ``multi_line`` allows line breaks inside quoted values, which Spark can only
     read one whole file per task; for lists whose values hold no line breaks,
     ``multi_line=False`` lets Spark split large files across tasks."""
-    from scoutlake.operators.ordered import positions
-    from scoutlake.sources.logs import CSV_OPTIONS
+    from scoutlake.sources.logs import CSV_OPTIONS, in_file_order
 
     fields = [f for f in schemas.COMPANIES.fields if f.name != "seq"]
     raw = (spark.read.schema(schemas.StructType(fields)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
            .csv(path)
            .select("*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_mid")))
-    ranked = positions(raw, ["file_path", "file_block_start", "_mid"], bucket=F.floor(F.col("file_block_start") / F.lit(1 << 27)), name="seq")
-    return ranked.select("seq", *[f.name for f in fields])
+    return in_file_order(raw).select("seq", *[f.name for f in fields])

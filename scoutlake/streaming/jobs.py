@@ -56,7 +56,9 @@ def stream_enrich(spark: SparkSession, source_dir: str, base_log: DataFrame, cal
     """Run the search pass on company lines as they arrive.  Each batch skips
     keys already in the log (the base table or any earlier batch, including a
     batch written before a crash), so no key is processed twice across
-    restarts."""
+    restarts.  A key is searched with its first line, also when later lines of it
+    arrive in the same batch, so the result doesn't depend on the batching."""
+    from scoutlake.functions.text import digits_key
     from scoutlake.plans.screening import run_search_pass
 
     reader = spark.readStream.schema(schemas.COMPANIES)
@@ -66,7 +68,8 @@ def stream_enrich(spark: SparkSession, source_dir: str, base_log: DataFrame, cal
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         log = whole_log(spark, base_log, log_dir, schemas.SEARCH_LOG)
-        run_search_pass(spark, batch, log, calls, log_dir)
+        first = batch.groupBy(digits_key("rcid")).agg(F.min("seq").alias("seq")).select("seq")
+        run_search_pass(spark, batch.join(first, "seq", "left_semi"), log, calls, log_dir)
 
     return _writer(stream, checkpoint, batch_fn, available_now).start()
 
