@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.llm.components import checkpointed
+from scoutlake.operators.components import checkpointed
 from scoutlake.llm.words import text_bytes
 
 TOKEN = re.compile(

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.llm.components import checkpointed, components
+from scoutlake.operators.components import checkpointed, components
 from scoutlake.llm.superminhash import bands, signatures
 from scoutlake.llm.words import WordHashes, shingles, slices, text_bytes
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutlake.llm.components import checkpointed
+from scoutlake.operators.components import checkpointed
 from scoutlake.llm.words import text_bytes
 
 CHUNKS_REMEMBERED = 300_000

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.llm.components import checkpointed
+from scoutlake.operators.components import checkpointed
 from scoutlake.llm.suffix_sort import eight_bytes, same_prefix, suffix_order
 from scoutlake.llm.words import U, mix, text_bytes
 
