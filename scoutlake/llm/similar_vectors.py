@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scoutlake.operators.components import checkpointed, components
 
 BLOCKS = 4
-PART_ROWS, TILE = 16_384, 1024
+PART_ROWS, TILE = 32_768, 1024
 SLACK = 1e-4
 UNITS = "vec_id long, class long, length int, unit binary"
 
@@ -138,30 +138,34 @@ def _meet(axes: Axes, width: int, cosine: float):
         units = _matrix(table, width)
         rotated = units @ axes.rotation
         single = rotated[:, axes.blocks[block]].astype(np.float32)
+        norm, one = (single ** 2).sum(axis=1, keepdims=True), np.ones((len(classes), 1), np.float32)
+        # The product of a row of each is the squared distance in this block.
+        these, those = np.hstack((single, norm, one)), np.hstack((-2 * single, one, norm))
         alone = name[2] == name[3]
         left = len(classes) if alone else int((table["side"].to_numpy() == 0).sum())
         links, root, forest = np.zeros(len(classes), np.int64), np.arange(len(classes)), []
         limits = axes.shares * (1 + SLACK)
         for i in range(0, left, TILE):
-            a = slice(i, min(i + TILE, left))
             for j in range(i if alone else left, len(classes), TILE):
-                b = slice(j, j + TILE)
-                if not (_distances(single[a], single[b]) <= limits[block] + 1e-5).any():
+                close = these[i:min(i + TILE, left)] @ those[j:j + TILE].T <= limits[block] + 1e-5
+                if alone and i == j:
+                    close = np.triu(close, 1)
+                # Only rows and columns with a close pair are compared in full.
+                a, b = np.flatnonzero(close.any(axis=1)) + i, np.flatnonzero(close.any(axis=0)) + j
+                if not len(a):
                     continue
-                found = units[a] @ units[b].T >= cosine
+                found = (units[a] @ units[b].T >= cosine) & (a[:, None] < b)
                 for k in range(block + 1):
                     near = _distances(rotated[a][:, axes.blocks[k]], rotated[b][:, axes.blocks[k]]) <= limits[k]
                     found &= near if k == block else ~near
-                if alone and i == j:
-                    found = np.triu(found, 1)
                 links[a] += found @ copies[b]
                 links[b] += copies[a] @ found
                 for x in np.flatnonzero(found.any(axis=1)):
-                    partners = np.flatnonzero(found[x]) + j
+                    partners = b[found[x]]
                     for r in np.unique(root[partners]):
-                        if r != root[i + x]:
-                            forest.append((classes[i + x], classes[partners[root[partners] == r][0]]))
-                            root[root == r] = root[i + x]
+                        if r != root[a[x]]:
+                            forest.append((classes[a[x]], classes[partners[root[partners] == r][0]]))
+                            root[root == r] = root[a[x]]
         counted = np.flatnonzero(links)
         ends = np.array(forest, np.int64).reshape(-1, 2)
         return pa.table({"a": np.concatenate((classes[counted], ends[:, 0])),
