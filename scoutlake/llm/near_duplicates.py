@@ -5,9 +5,9 @@
    thousands of exact copies cost one row from here on.
 2. Classes that share a band key are tied to the smallest class under that key;
    the groups of tied classes hold every candidate pair.
-3. Inside a group, shingle sets are compared exactly.  Sets are dealt by size,
-   as sets of very different size can't be similar, and large groups are cut
-   into blocks compared two by two in separate tasks.
+3. Inside a group, shingle sets are compared exactly.  In large groups sets are
+   dealt by size, as sets of very different size can't be similar, and cut into
+   blocks compared two by two in separate tasks.
 4. Confirmed links are joined into components (union-find in each block, then
    over all blocks).
 """
@@ -115,11 +115,16 @@ def _compare(percent: int):
     return run
 
 
-def confirmed_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join the similar classes of each group; ``sets`` has
-    ``class``, ``group``, ``n`` (set size) and ``elements``."""
+def confirmed_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the similar classes of each group; ``groups`` has
+    ``class``, ``group`` and ``n`` (set size), ``sets`` has ``class`` and ``elements``.
+    Blocks are dealt before the sets are joined, so each set is sent to its blocks
+    only, and a group that fits in one block isn't split by size."""
     step = float(np.log(100 / percent)) if percent < 100 else 1.0
-    placed = sets.withColumn("size_class", F.floor(F.log(F.col("n").cast("double")) / step))
+    small = groups.groupBy("group").agg(
+        ((F.sum("n") <= BLOCK_SHINGLES) & (F.count("*") <= BLOCK_SETS)).alias("small"))
+    placed = groups.select("class", "group", "n").join(small, "group").withColumn(
+        "size_class", F.when(F.col("small"), F.lit(0)).otherwise(F.floor(F.log(F.col("n").cast("double")) / step)))
     parts = placed.groupBy("group", "size_class").agg(
         F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("parts"))
     after = parts.select("group", (F.col("size_class") - 1).alias("size_class"), F.col("parts").alias("parts_after"))
@@ -141,8 +146,8 @@ def confirmed_links(sets: DataFrame, percent: int) -> DataFrame:
         F.transform(numbers("parts_before"), lambda p: F.struct(
             block(-1, p).alias("i"), block(0, mine).alias("j"), F.lit(1).alias("side"))))
     dealt = (placed.join(parts, ["group", "size_class"]).withColumn("own", own)
-             .select("class", "group", "elements", F.explode(meets).alias("m"))
-             .select("class", "group", "elements", "m.*"))
+             .select("class", "group", F.explode(meets).alias("m"))
+             .select("class", "group", "m.*").join(sets, "class"))
     return dealt.groupBy("group", "i", "j").applyInArrow(_compare(percent), "a long, b long")
 
 
@@ -174,8 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                           .select(F.col("node").alias("class"), F.col("component").alias("group"), "n", "first_id"))
     texts = docs.join(groups.select("class", F.col("first_id").alias("id")), F.col("doc_id").eqNullSafe(F.col("id")))
     sets = texts.select("class", "text").mapInArrow(_sets(words), "class long, elements binary")
-    sets = sets.dropDuplicates(["class"]).join(groups.select("class", "group", "n"), "class")
-    joined = components(confirmed_links(sets, percent)).withColumnRenamed("node", "class")
+    joined = components(confirmed_links(groups, sets.dropDuplicates(["class"]), percent)).withColumnRenamed("node", "class")
     placed = classes.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     placed = placed.join(smallest, "component").select("class", "component_id")
