@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from scoutlake.llm import near_duplicates as near_duplicates_module
 from scoutlake.llm.decontamination import contamination
 from scoutlake.llm.near_duplicates import near_duplicates
 from scoutlake.llm.repeated_passages import remove_repeats
@@ -37,8 +38,9 @@ def words_of(text):
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_near_duplicates(docs, size):
+@pytest.mark.parametrize("size, block_sets", [(4, 1500), (5, 1500), (5, 7)])
+def test_near_duplicates(docs, monkeypatch, size, block_sets):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SETS", block_sets)  # 7: the large group is split
     rows = corpus()
     sets = [{tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if (w := words_of(t)) else set() for _, t in rows]
     group = list(range(len(rows)))
