@@ -4,8 +4,9 @@ Each page is cut into blocks, each block standing in nested elements.  An elemen
 subtree gets a hash over its tags and text, and Spark counts on how many pages of a host
 a subtree recurs.  Subtrees that recur on many pages whose articles differ are the site's
 template and go, as do elements that say what they are (``nav``, ``footer``, forms,
-adverts).  What a page marks as its article is never taken for a template,
-because sites also quote the same passage in many articles.
+adverts).  All else stays, inside a marked article or not.  What stands in an ``article``
+is never taken for a template, because sites also quote the same passage in many articles;
+in the rest of ``main`` only what recurs with half of the site's articles is.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ EMPTY = frozenset("area base col embed hr link meta param source track".split())
 #: Elements closed by the next of their kind, or by any block for a paragraph.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
-ARTICLE = frozenset({"article", "main"})
 BESIDE = frozenset("nav header footer aside form menu dialog head".split())
 #: Words in class, id or role of elements that are not part of the article.
 NAMES = re.compile(
@@ -47,12 +47,13 @@ FEW_TEMPLATES = 1_000_000
 
 
 class Element:
-    __slots__ = ("tag", "parent", "beside", "article", "hash", "key")
+    __slots__ = ("tag", "parent", "beside", "article", "main", "hash", "key")
 
     def __init__(self, tag: str, parent: "Element | None", attributes: str):
         names = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(attributes)) if attributes else ""
         self.tag, self.parent = tag, parent
-        self.article = tag in ARTICLE or bool(parent and parent.article)
+        self.article = tag == "article" or bool(parent and parent.article)
+        self.main = tag == "main" or bool(parent and parent.main)
         self.beside = bool(parent and parent.beside) or tag in BESIDE or bool(names and NAMES.search(names))
         self.hash = xxhash.xxh3_64(f"{tag} {names}".encode())
         self.key = None
@@ -115,8 +116,9 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch.column("host").to_pylist(), text_bytes(batch.column("html"))):
             found, elements = blocks(page.decode("utf-8", "replace"))
             own = {e.key for e in elements if e.parent and not e.article}
-            marked = [t for e, t in found if e.article] or [t for _, t in found]
-            article = xxhash.xxh3_64_intdigest("\n".join(marked)) >> 1
+            own_text = [(e, t) for e, t in found if not e.beside] or found
+            own_text = [t for e, t in own_text if e.main] or [t for _, t in own_text]
+            article = xxhash.xxh3_64_intdigest("\n".join(own_text)) >> 1
             hosts += [host] * len(own)
             keys += own
             articles += [article] * len(own)
@@ -125,31 +127,31 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["host", "subtree", "article"])
 
 
-def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one per line.  Without a marked article, all blocks
-    that are neither template nor beside the article."""
-    found, elements = blocks(page)
-    dropped = {id(e) for e in elements if e.beside or (not e.article and e.key in template)}
-
+def main_text(page: str, template: frozenset[int] = frozenset(), common: frozenset[int] = frozenset()) -> str:
+    """All blocks that are neither template nor beside the article, one per line.
+    Inside ``main`` only the ``common`` subtrees are template."""
     def stays(element: Element | None) -> bool:
+        if element.beside or element.article:
+            return not element.beside
         while element:
-            if id(element) in dropped:
+            if element.key in (common if element.main else template):
                 return False
             element = element.parent
         return True
-    marked = any(e.article for e, _ in found)
-    return "\n".join(text for e, text in found if (e.article or not marked) and stays(e))
+    return "\n".join(text for element, text in blocks(page)[0] if stays(element))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        known: dict[bytes, frozenset[int]] = {}
-        texts = []
-        for page, template in zip(text_bytes(batch.column("html")), batch.column("template").to_pylist()):
-            template = tuple(template or ())
-            if template not in known:
-                known[template] = frozenset(np.array(template, np.int64).view(np.uint64).tolist())
-            texts.append(main_text(page.decode("utf-8", "replace"), known[template]))
+        known: dict[tuple[int, ...], frozenset[int]] = {}
+
+        def subtrees(keys: list[int] | None) -> frozenset[int]:
+            keys = tuple(keys or ())
+            if keys not in known:
+                known[keys] = frozenset(np.array(keys, np.int64).view(np.uint64).tolist())
+            return known[keys]
+        texts = [main_text(page.decode("utf-8", "replace"), subtrees(template), subtrees(common)) for page, template, common in zip(
+            text_bytes(batch.column("html")), batch.column("template").to_pylist(), batch.column("common").to_pylist())]
         yield pa.RecordBatch.from_arrays([
             batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
             pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
@@ -160,7 +162,7 @@ def extract_text(pages: DataFrame, many_pages: int = 10) -> DataFrame:
 
     ``pages`` needs ``page_id`` (long), ``url`` and ``html``; other columns are ignored.
     A subtree is template if it recurs with ``many_pages`` different articles of its host,
-    or with half of them and three at least on smaller sites.
+    or with half of them and three at least on smaller sites and inside ``main``.
 
     Returns one row per page: ``page_id``, ``url``, ``text`` and ``n_chars`` (its code points).
     White space inside a block becomes one space; blocks are joined by line ends.
@@ -171,12 +173,15 @@ def extract_text(pages: DataFrame, many_pages: int = 10) -> DataFrame:
                          F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"://([^/?#]*)", 1).alias("host"))
     counted = pages.select("host", "html").mapInArrow(_subtrees, "host string, subtree long, article long").distinct()
     sites = counted.groupBy("host").agg(F.count_distinct("article").alias("articles"))
+    half = F.greatest(F.lit(3), F.col("articles") / 2)
     recurring = counted.groupBy("host", "subtree").count().where("count >= 3").join(sites, "host").where(
-        F.col("count") >= F.least(F.lit(many_pages), F.greatest(F.lit(3), F.col("articles") / 2)))
-    templates = checkpointed(recurring.groupBy("host").agg(F.array_sort(F.collect_list("subtree")).alias("template")))
+        F.col("count") >= F.least(F.lit(many_pages), half))
+    templates = checkpointed(recurring.groupBy("host").agg(
+        F.array_sort(F.collect_list("subtree")).alias("template"),
+        F.array_sort(F.collect_list(F.when(F.col("count") >= half, F.col("subtree")))).alias("common")))
     total = templates.agg(F.sum(F.size("template"))).first()[0] or 0
     joined = pages.join(F.broadcast(templates) if total <= FEW_TEMPLATES else templates, "host", "left")
-    return joined.select("page_id", "url", "html", "template").mapInArrow(
+    return joined.select("page_id", "url", "html", "template", "common").mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -25,6 +25,15 @@ def test_templates_go_without_an_article_mark(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
+def test_story_outside_the_article_mark(spark):
+    """Comments or teasers can be the only marked articles of a page."""
+    page = lambda i: (f"<div><p>Story {i}</p></div><div>Our shop</div><article>Fine, number {i % 2}</article>" if i < 12 else
+                      f"<main><div>Share it</div><p>Story {i}</p>{'<p>A quote</p>' if i % 4 == 0 else ''}</main>")
+    rows = [(i, f"https://{'a' if i < 12 else 'b'}.example/{i}", page(i)) for i in range(60)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\nFine, number {i % 2}" if i < 12 else f"Story {i}" + "\nA quote" * (i % 4 == 0) for i in range(60)}
+
+
 def test_url_rules(spark):
     rnd = random.Random(1)
     hosts = ["a.com", "b.a.com", "x.b.a.com", "aa.com", "com", "org", "c.org", "A.Com"]
