@@ -11,6 +11,11 @@ decide:
    the earliest are repeats, which settles the inside of copied passages.
 3. Only different segments with a common anchor, at the edges of copied passages, need their
    text.  It is fetched, suffix-sorted, and neighbours with 100 common bytes are repeats.
+
+A line that many documents hold in different surroundings would bring as many different
+segments into one sort.  Anchors that are common in a sample of the texts therefore have
+each of their windows dealt on its own, by its hash: only equal windows meet, and of those
+that one task finds all but the earliest are settled before.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ CHOICES = WINDOW - ANCHOR + 1
 PIECE = 1 << 16
 POSITION_BITS = U(20)
 BUCKET_BYTES, SORTED_BYTES = 32_000_000, 3_000_000
+#: One text in so many is looked at for common anchors; so many different segments there make one.
+SAMPLED, COMMON = 1000, 10
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | U(1)
 
@@ -41,6 +48,8 @@ def _powers(factor: int) -> np.ndarray:
 
 
 POWERS, INVERSES = _powers(FACTOR), _powers(pow(FACTOR, -1, 1 << 64))
+#: Anchor of segments that are known to be repeats.
+REPEAT = U((1 << 64) - 1)
 #: Segments as columns of bytes: anchor, content, owner's place in the two id columns, start, windows.
 SEGMENTS = "bucket int, doc binary, text_key binary, owner binary, anchor binary, content binary, start binary, windows binary"
 FOUND = "doc long, text_key long, removed binary, asked binary"
@@ -71,6 +80,20 @@ def segments(text: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64),) * 4
 
 
+def single_windows(text: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows of some segments of a text as segments of their own, with their hash as anchor."""
+    hashed, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for a, n in zip(start.tolist(), windows.tolist()):
+        for b in range(a, a + n, PIECE):
+            count = min(PIECE, a + n - b)
+            part = text[b:b + count + WINDOW - 1]
+            sums = np.concatenate(([U(0)], np.cumsum(BYTE_VALUES[part] * POWERS[:len(part)])))
+            hashed.append(mix((sums[WINDOW:] - sums[:-WINDOW]) * INVERSES[:count]))
+            at.append(np.arange(b, b + count))
+    at = np.concatenate(at)
+    return np.minimum(np.concatenate(hashed), REPEAT - U(1)), np.zeros(len(at), np.uint64), at, np.ones(len(at), np.int64)
+
+
 def _planes(values: np.ndarray) -> bytes:
     """Numbers as bytes: first the lowest byte of all, then the next.  Leading zeros so
     lie together and take next to no room in the compressed shuffle."""
@@ -105,19 +128,57 @@ def _unpacked(table: pa.Table) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*out)]
 
 
-def _deal(buckets: int):
+def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in text_bytes(batch.column("text")):
+            anchor, content, _, _ = segments(np.frombuffer(text, np.uint8))
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (anchor, content)], ["anchor", "content"])
+
+
+def common_anchors(keyed: DataFrame) -> np.ndarray:
+    """Sorted anchors that many different segments share."""
+    sample = keyed.where(F.pmod("text_key", F.lit(SAMPLED)) == 0).select("text").mapInArrow(_sample, "anchor long, content long")
+    found = sample.distinct().groupBy("anchor").count().where(F.col("count") >= COMMON).select("anchor").collect()
+    return np.sort(np.array([r.anchor for r in found], np.int64).view(np.uint64))
+
+
+def _settled_here(columns: list[np.ndarray], doc: np.ndarray, key: np.ndarray) -> None:
+    """Marks segments that repeat an earlier one of the same task."""
+    owner, anchor, content, start, _ = columns
+    order = np.lexsort((content, anchor))
+    same = np.concatenate(([False], ~_changes(anchor[order], content[order])[1:]))
+    same[:-1] |= same[1:].copy()
+    at = order[same]  # all that have an equal
+    at = at[np.lexsort((start[at], key[owner[at]], doc[owner[at]], content[at], anchor[at]))]
+    if len(at):
+        first = np.flatnonzero(_changes(anchor[at], content[at]))
+        first = at[np.repeat(first, np.diff(np.append(first, len(at))))]
+        # Identical rows of the table hold the earliest segment more than once.
+        later = (start[at] != start[first]) | (doc[owner[at]] != doc[owner[first]]) | (key[owner[at]] != key[owner[first]])
+        anchor[at[later]] = REPEAT
+
+
+def _deal(buckets: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, key = (batch.column(c).to_numpy() for c in ("doc", "text_key"))
-            parts, held, begin = [], 0, 0
+            parts, held = [], 0
             texts = text_bytes(batch.column("text"))
             for i, text in enumerate(texts):
-                found = segments(np.frombuffer(text, np.uint8))
+                text = np.frombuffer(text, np.uint8)
+                found = segments(text)
+                if len(common):
+                    shared = common[np.minimum(np.searchsorted(common, found[0]), len(common) - 1)] == found[0]
+                    if shared.any():
+                        single = single_windows(text, found[2][shared], found[3][shared])
+                        found = tuple(np.concatenate((c[~shared], w)) for c, w in zip(found, single))
                 parts.append((np.full(len(found[0]), i), *found))
                 held += len(text)
                 if held >= 2 * BUCKET_BYTES or i == len(texts) - 1:
                     columns = [np.concatenate(c) for c in zip(*parts)]
-                    yield _packed((columns[1] % U(buckets)).astype(np.int64), buckets, columns, (doc, key))
+                    _settled_here(columns, doc, key)
+                    bucket = np.where(columns[1] == REPEAT, mix(key.view(np.uint64))[columns[0]], columns[1]) % U(buckets)
+                    yield _packed(bucket.astype(np.int64), buckets, columns, (doc, key))
                     parts, held = [], 0
     return run
 
@@ -155,8 +216,9 @@ def _settle(table: pa.Table) -> pa.Table:
     new_anchor = _changes(anchor)
     new_content = new_anchor | _changes(content)
     group = np.cumsum(new_anchor) - 1
-    ask = new_content & (np.bincount(group, new_content)[group] > 1)
-    gone = ~new_content
+    known = anchor == REPEAT
+    ask = new_content & ~known & (np.bincount(group, new_content)[group] > 1)
+    gone = ~new_content | known
     return pa.concat_tables([
         _by_document(doc[gone], key[gone], _rows(RUN, start=start[gone], windows=windows[gone]), "removed"),
         _by_document(doc[ask], key[ask], _rows(ASKED, anchor=anchor[ask], start=start[ask], windows=windows[ask]), "asked")])
@@ -263,7 +325,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))).withColumn(
         "text_key", F.xxhash64("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = keyed.select("doc", "text_key", "text").mapInArrow(_deal(max(4, -(-size // BUCKET_BYTES))), SEGMENTS)
+    dealt = keyed.select("doc", "text_key", "text").mapInArrow(
+        _deal(max(4, -(-size // BUCKET_BYTES)), common_anchors(keyed)), SEGMENTS)
     settled = checkpointed(dealt.groupBy("bucket").applyInArrow(_settle, FOUND))
     asked = settled.where("asked is not null").groupBy("doc", "text_key").agg(F.collect_list("asked").alias("asked"))
     windows = settled.agg(F.sum(F.length("asked"))).first()[0] or 0

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from scoutlake.llm import near_duplicates as near_duplicates_module
+from scoutlake.llm import repeated_passages
 from scoutlake.llm.decontamination import contamination
 from scoutlake.llm.near_duplicates import near_duplicates
 from scoutlake.llm.repeated_passages import remove_repeats
@@ -57,7 +58,10 @@ def test_near_duplicates(docs, monkeypatch, size, block_sets):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("common", [10, 2])
+def test_repeated_passages(docs, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
+    monkeypatch.setattr(repeated_passages, "COMMON", common)  # 2: most repeats are found by single windows
     rows = [r for r in corpus() if r[0] is not None]
     seen, want = set(), []
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
@@ -77,6 +81,22 @@ def test_repeated_passages(docs):
     assert sorted(got) == sorted(want)
 
 
+def test_common_line_is_not_sorted_in_one_place(docs, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1, raising=False)
+    monkeypatch.setattr(repeated_passages, "COMMON", 2, raising=False)
+    sort = repeated_passages._sort
+
+    def small_sort(table):
+        assert sum(map(len, table["passages"].to_pylist())) < 5000
+        return sort(table)
+    monkeypatch.setattr(repeated_passages, "_sort", small_sort)
+    rnd = random.Random(6)
+    line = prose(rnd, 14)[:60]
+    rows = [(i, f"{prose(rnd, 40)} {line} {prose(rnd, 40)}") for i in range(200)]
+    got = remove_repeats(docs([*rows, (200, rows[0][1][50:])])).collect()
+    assert {r.doc_id: r.n_removed for r in got if r.n_removed} == {200: len(rows[0][1][50:].encode())}
+
+
 def test_contamination(docs, spark):
     rows = corpus()
     rnd = random.Random(9)
