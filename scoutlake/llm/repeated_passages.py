@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutlake.operators.components import checkpointed
@@ -290,20 +290,17 @@ def removed_spans(runs: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last = None
     for batch in batches:
-        rows = []
-        identity = list(zip(batch.column("doc").to_pylist(), batch.column("text_key").to_pylist()))
+        rows, copies = [], batch.column("copy").to_pylist()
         for i, text in enumerate(text_bytes(batch.column("text"))):
             spans = removed_spans(np.frombuffer(b"".join(batch.column("removed")[i].as_py() or []), RUN))
-            if identity[i] == last and len(text) >= WINDOW:  # the row before was the same
+            if copies[i] > 1 and len(text) >= WINDOW:  # an equal row is earlier
                 spans = np.array([[0, len(text)]])
-            last = identity[i]
             edges = [0, *spans.ravel().tolist(), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
-        old = [n for n in batch.schema.names if n not in ("doc", "text_key", "removed", "text")]
+        old = [n for n in batch.schema.names if n not in ("copy", "removed", "text")]
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in old), *columns],
                                          [*old, "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
@@ -320,7 +317,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null texts are empty.  Rows without doc_id come last.  Different texts under one doc_id
     are ordered by a hash of the text; of wholly equal rows one is the earliest.
     """
-    names = ("doc", "text_key", "removed", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    names = ("doc", "text_key", "copy", "removed", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     docs = docs.drop(*names).withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     keyed = docs.withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))).withColumn(
         "text_key", F.xxhash64("text"))
@@ -337,9 +334,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sorted_out = checkpointed(passages.groupBy("part").applyInArrow(_sort, "doc long, text_key long, removed binary"))
     removed = settled.where("removed is not null").select("doc", "text_key", "removed").union(sorted_out)
     removed = removed.groupBy("doc", "text_key").agg(F.collect_list("removed").alias("removed"))
-    joined = keyed.join(removed, ["doc", "text_key"], "left").sortWithinPartitions("doc", "text_key")
+    # Numbered by a window, equal rows meet however Spark joins.
+    joined = keyed.join(removed, ["doc", "text_key"], "left").withColumn(
+        "copy", F.row_number().over(Window.partitionBy("doc", "text_key").orderBy("doc")))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
-    return joined.select("doc", "text_key", "removed", *docs.columns).mapInArrow(_cut, ", ".join(
+    return joined.select("copy", "removed", *docs.columns).mapInArrow(_cut, ", ".join(
         [*fields, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"]))
 
 

@@ -97,6 +97,17 @@ def test_common_line_is_not_sorted_in_one_place(docs, monkeypatch):
     assert {r.doc_id: r.n_removed for r in got if r.n_removed} == {200: len(rows[0][1][50:].encode())}
 
 
+def test_equal_rows_meet_in_a_broadcast_join(docs, spark):
+    text = prose(random.Random(7), 60)
+    rows = docs([(1, text)] * 6).repartition(6)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100m")
+    try:
+        assert sorted(r.n_removed for r in remove_repeats(rows).collect()) == [0] + [len(text.encode())] * 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_contamination(docs, spark):
     rows = corpus()
     rnd = random.Random(9)
