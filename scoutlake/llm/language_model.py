@@ -9,8 +9,8 @@ to, and sorted word hashes with their counts and numbers of different contexts.
 Scoring.  Workers map these files into memory and look up the sorted distinct
 keys of many texts at once, so they read only the parts they need and share them.
 
-Words are known by 64-bit hashes, so their counts are exact.  A pair's key has 32 bits of
-each word.
+Words are known by 64-bit hashes and counted in 64-bit integers, so their counts are exact.
+A pair's key has 32 bits of each word, and its count is stored to 24 significant bits.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ HIGH = np.uint64(32)
 BUCKET_BYTES = 64_000_000
 TOKENS_AT_ONCE = 6_000_000
 COUNTED = "bucket int, kind string, keys binary, counts binary"
-TOTALS = "tokens double, words long, pairs array<double>, contexts array<double>"
+TOTALS = "tokens long, words long, pairs array<double>, contexts array<double>"
 
 
 def tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +63,12 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     begin = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return keys[begin], (np.add.reduceat(counts, begin) if len(begin) else counts).astype(np.float32)
+    return keys[begin], np.add.reduceat(counts, begin, dtype=np.int64) if len(begin) else counts.astype(np.int64)
+
+
+def _count_type(kind: str) -> type:
+    """How counts are stored: those of pairs, by far the most, in half the room."""
+    return np.float32 if kind in ("pair", "pairs", "contexts") else np.int64
 
 
 def _bounds(buckets: int) -> np.ndarray:
@@ -76,7 +81,7 @@ def _dealt(kind: str, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.
     return pa.RecordBatch.from_arrays([
         pa.array(range(buckets), pa.int32()), pa.array([kind] * buckets),
         pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        pa.array([counts[a:b].astype(np.float32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+        pa.array([counts[a:b].astype(_count_type(kind)).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
         ["bucket", "kind", "keys", "counts"])
 
 
@@ -112,8 +117,9 @@ def _store(folder: str, name: str, *arrays: np.ndarray) -> None:
 
 def _of_kind(table: pa.Table, kind: str, key_type: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
     rows = [r for r in table.to_pylist() if r["kind"] == kind]
+    count_type = _count_type(kind)
     return (np.concatenate([np.frombuffer(r["keys"], key_type) for r in rows] or [np.zeros(0, key_type)]),
-            np.concatenate([np.frombuffer(r["counts"], np.float32) for r in rows] or [np.zeros(0, np.float32)]))
+            np.concatenate([np.frombuffer(r["counts"], count_type) for r in rows] or [np.zeros(0, count_type)]))
 
 
 def _how_many(counts: np.ndarray) -> np.ndarray:
@@ -125,7 +131,7 @@ def _merge_pairs(folder: str, buckets: int):
     def run(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
         keys, counts = merged(*_of_kind(table, "pair"))
-        _store(folder, f"pairs-{bucket}", keys, counts)
+        _store(folder, f"pairs-{bucket}", keys, counts.astype(np.float32))
         context = keys >> HIGH
         begin = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1]))) if len(keys) else []
         sums = [np.add.reduceat(x.astype(np.float64), begin) if len(keys) else np.zeros(0)
@@ -146,13 +152,13 @@ def _merge_words(folder: str):
         words, counts = merged(*_of_kind(table, "word"))
         followers, contexts = merged(*_of_kind(table, "follower"))
         at = np.searchsorted(followers, words >> HIGH << HIGH)
-        contexts = contexts[at] if len(words) else np.zeros(0, np.float32)
+        contexts = contexts[at] if len(words) else np.zeros(0, np.int64)
         _store(folder, f"words-{table['bucket'][0].as_py()}", words, counts, contexts)
         pairs = _of_kind(table, "pairs")[1].astype(np.float64).reshape(-1, 5).sum(axis=0)
         return pa.table({
-            "tokens": pa.array([float(counts.astype(np.float64).sum())]), "words": pa.array([len(words)], pa.int64()),
+            "tokens": pa.array([int(counts.sum())], pa.int64()), "words": pa.array([len(words)], pa.int64()),
             "pairs": pa.array([pairs.tolist()], pa.list_(pa.float64())),
-            "contexts": pa.array([[*_how_many(contexts), float(contexts.astype(np.float64).sum())]], pa.list_(pa.float64()))})
+            "contexts": pa.array([[*_how_many(contexts), float(contexts.sum())]], pa.list_(pa.float64()))})
     return run
 
 
@@ -188,7 +194,8 @@ class Lookup:
         self.model, self.files = model, {}
         self.bounds = _bounds(model.buckets)
 
-    def _open(self, name: str, columns: int) -> list[np.ndarray]:
+    def _open(self, kind: str, bucket: int, columns: int) -> list[np.ndarray]:
+        name = f"{kind}-{bucket}"
         if name not in self.files:
             filesystem, path = pyarrow.fs.FileSystem.from_uri(f"{self.model.folder}/{name}")
             if isinstance(filesystem, pyarrow.fs.LocalFileSystem):
@@ -198,9 +205,11 @@ class Lookup:
                     shutil.copyfileobj(source, copy)
                     copy.flush()
                     data = np.memmap(copy, np.uint8, "r") if copy.tell() else np.zeros(0, np.uint8)
-            n = len(data) // (8 + 4 * columns)
+            count_type = np.dtype(_count_type(kind))
+            width = count_type.itemsize
+            n = len(data) // (8 + width * columns)
             self.files[name] = [data[:8 * n].view(np.uint64)] + [
-                data[8 * n + 4 * n * c:8 * n + 4 * n * (c + 1)].view(np.float32) for c in range(columns)]
+                data[8 * n + width * n * c:8 * n + width * n * (c + 1)].view(count_type) for c in range(columns)]
         return self.files[name]
 
     def find(self, kind: str, keys: np.ndarray, columns: int, shift: int = 0) -> np.ndarray:
@@ -209,7 +218,7 @@ class Lookup:
         cuts = [0, *np.searchsorted(keys << np.uint64(shift), self.bounds), len(keys)]
         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
-                known, *values = self._open(f"{kind}-{bucket}", columns)
+                known, *values = self._open(kind, bucket, columns)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
                     hit = known[at] == keys[a:b]

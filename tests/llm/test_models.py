@@ -8,8 +8,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from scoutlake.llm import language_model
 from scoutlake.llm.language_id import best_labels, identify_languages
 from scoutlake.llm.language_model import score_texts, train
 from scoutlake.llm.packing import filling_plan, pack
@@ -63,6 +65,15 @@ def test_language_model_of_nothing(docs):
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0)
 
 
+def test_counts_of_frequent_words_are_exact(tmp_path):
+    word = np.array([5 << 32], np.uint64)
+    parts = [language_model._dealt(kind, word, np.array([n]), 1) for kind, n in (("word", 1 << 24), ("word", 1), ("follower", 1))]
+    total = language_model._merge_words(tmp_path.as_uri())(pa.Table.from_batches(parts))
+    assert total["tokens"].to_pylist() == [(1 << 24) + 1]
+    model = language_model.Model(tmp_path.as_uri(), 1, 0, 1, np.zeros(4), np.zeros(4), 0.0, 1.0)
+    assert language_model.Lookup(model).find("words", word, 2)[0].tolist() == [(1 << 24) + 1]
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(0)
     sizes = rng.integers(0, 100, 30)
