@@ -43,7 +43,9 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashed = (points[:-2] * np.uint32(0x9E3779B1) + points[1:-1] * np.uint32(0x85EBCA6B)
               ^ points[2:] * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F) >> np.uint32(17)
     begin = np.concatenate(([0], np.cumsum([len(w) + 1 for w in words])[:-1])).astype(np.int64)
-    return hashed.astype(np.int64), begin, NUMBERS[np.searchsorted(STARTS, points[begin + 1], side="right") - 1]
+    scripts = NUMBERS[np.searchsorted(STARTS, points[begin + 1], side="right") - 1]
+    # A triple around the space between two words belongs to neither.
+    return np.delete(hashed, begin[1:] - 1).astype(np.int64), begin - np.arange(len(begin)), scripts
 
 
 def _letters(text: bytes) -> list[str]:
@@ -85,9 +87,7 @@ class LanguageModel:
 
     def scores(self, words: list[str]) -> np.ndarray:
         triples, begin, scripts = features(words)
-        # A triple that spans two words starts at the space between them: it counts for neither.
-        values = self.logs[triples]
-        out = np.add.reduceat(values, begin, axis=0) + self.barred[scripts]
+        out = np.add.reduceat(self.logs[triples], begin, axis=0) + self.barred[scripts]
         out[self.unwritten[scripts]] = 0
         return out - out.max(axis=1, keepdims=True)
 

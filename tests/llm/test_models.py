@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from scoutlake.llm import language_model
-from scoutlake.llm.language_id import best_labels, identify_languages
+from scoutlake.llm.language_id import TRIPLES, LanguageModel, best_labels, identify_languages
 from scoutlake.llm.language_model import score_texts, train
 from scoutlake.llm.packing import filling_plan, pack
 from scoutlake.llm.toxicity import score_toxicity
@@ -88,6 +88,13 @@ def test_viterbi_finds_the_best_labelling():
         assert n == 0 or found == pytest.approx(best.max(), abs=1e-3)
 
 
+def test_score_of_a_word_is_its_own():
+    rng = np.random.default_rng(3)
+    model = LanguageModel([(lang, i, int(n)) for lang in "ab" for i, n in enumerate(rng.integers(1, 99, TRIPLES + 1))])
+    alone = np.concatenate([model.scores([w]) for w in ("one", "a", "three")])
+    assert np.allclose(model.scores(["one", "a", "three"]), alone, atol=1e-4)
+
+
 def test_languages(docs, spark):
     rnd = random.Random(2)
     parts = {"aa": ["kra", "tok", "zur", "gral"], "bb": ["lio", "mea", "nui", "sela"], "cc": ["да", "нет", "мир", "сло"]}
