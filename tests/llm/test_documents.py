@@ -99,11 +99,11 @@ def test_common_line_is_not_sorted_in_one_place(docs, monkeypatch):
 
 def test_equal_rows_meet_in_a_broadcast_join(docs, spark):
     text = prose(random.Random(7), 60)
-    rows = docs([(1, text)] * 6).repartition(6)
+    rows = docs([(1, text)] * 6 + [(2, text)]).repartition(6)  # the second document has something to remove
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100m")
     try:
-        assert sorted(r.n_removed for r in remove_repeats(rows).collect()) == [0] + [len(text.encode())] * 5
+        assert sorted(r.n_removed for r in remove_repeats(rows).collect()) == [0] + [len(text.encode())] * 6
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
