@@ -15,6 +15,7 @@ from scoutlake.session import work_dir
 
 LINE = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LEAST_ID = -(1 << 63)
 HEX_DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -62,18 +63,19 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     too.  Smaller payloads are all responses.  Null page_ids are smaller than all others.  ``date`` is the time of all records.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).withColumn(
-        "digest", F.unhex(F.sha2("payload", 256)))
-    originals = keyed.groupBy("digest").agg(F.max("page_id").alias("original"))
-    same = F.col("page_id").eqNullSafe(F.col("original"))
-    narrow = keyed.select("page_id", "url", "digest", sha1_base32(F.col("payload")).alias("sha1"),
+    page_id = F.col("page_id").cast("long")
+    # "original" is the page_id that decides which record is the response.  It is never null, so that
+    # Spark keeps rows dealt by it where they are.
+    keyed = pages.select(page_id.alias("page_id"), "url", payload.alias("payload"), F.coalesce(page_id, F.lit(LEAST_ID)).alias("original"))
+    keyed = keyed.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    originals = keyed.groupBy("digest").agg(F.max("original").alias("original"))
+    narrow = keyed.select("page_id", "url", "digest", F.col("original").alias("own"), sha1_base32(F.col("payload")).alias("sha1"),
                           F.octet_length("payload").cast("long").alias("n_bytes"))
-    records = narrow.join(originals, "digest").withColumn("revisits", ~same & (F.col("n_bytes") >= least_bytes))
+    records = narrow.join(originals, "digest").withColumn("revisits", (F.col("own") != F.col("original")) & (F.col("n_bytes") >= least_bytes))
     records.select("page_id", "digest", _header(date).alias("header")).write.parquet(f"{folder}/headers")
     # Joined on both columns, so that a payload that very many pages share isn't sent to one task.
-    firsts = originals.select(F.col("digest").alias("key"), "original")
-    stored = keyed.join(firsts, same & (F.col("digest") == F.col("key")), "left_semi")
-    stored.dropDuplicates(["digest", "page_id"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
+    stored = keyed.select("digest", "original", "payload").join(originals, ["digest", "original"], "left_semi")
+    stored.dropDuplicates(["digest", "original"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
