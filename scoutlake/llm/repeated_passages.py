@@ -39,7 +39,7 @@ POSITION_BITS = U(20)
 BUCKET_BYTES, SORTED_BYTES = 32_000_000, 3_000_000
 #: One text in so many is looked at for common anchors; so many different segments there make one.
 SAMPLED, COMMON = 1000, 10
-FACTOR = 0x9E3779B97F4A7C15
+FACTOR, OTHER_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | U(1)
 
 
@@ -48,13 +48,15 @@ def _powers(factor: int) -> np.ndarray:
 
 
 POWERS, INVERSES = _powers(FACTOR), _powers(pow(FACTOR, -1, 1 << 64))
+OTHER_POWERS, OTHER_INVERSES = _powers(OTHER_FACTOR), _powers(pow(OTHER_FACTOR, -1, 1 << 64))
 #: Anchor of segments that are known to be repeats.
 REPEAT = U((1 << 64) - 1)
 #: Segments as columns of bytes: anchor, content, owner's place in the two id columns, start, windows.
 SEGMENTS = "bucket int, doc binary, text_key binary, owner binary, anchor binary, content binary, start binary, windows binary"
-FOUND = "doc long, text_key long, removed binary, asked binary"
+#: One run of windows: repeats if ``anchor`` is null, else to be decided with all of that anchor.
+FOUND = "doc long, text_key long, run long, anchor long"
+#: How a run's number is made up.
 RUN = np.dtype([("start", "<u4"), ("windows", "<u4")])
-ASKED = np.dtype([("anchor", "<u8"), ("start", "<u4"), ("windows", "<u4")])
 NAMES = ["doc", "text_key", "owner", "anchor", "content", "start", "windows"]
 TYPES = [np.int64, np.int64, np.uint32, np.uint64, np.uint64, np.uint32, np.uint8]
 
@@ -81,17 +83,19 @@ def segments(text: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def single_windows(text: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The windows of some segments of a text as segments of their own, with their hash as anchor."""
-    hashed, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    """The windows of some segments of a text as segments of their own, with their hash as anchor
+    and 32 bits of another hash as content."""
+    anchor, content, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for a, n in zip(start.tolist(), windows.tolist()):
         for b in range(a, a + n, PIECE):
             count = min(PIECE, a + n - b)
             part = text[b:b + count + WINDOW - 1]
-            sums = np.concatenate(([U(0)], np.cumsum(BYTE_VALUES[part] * POWERS[:len(part)])))
-            hashed.append(mix((sums[WINDOW:] - sums[:-WINDOW]) * INVERSES[:count]))
+            for hashed, powers, inverses in ((anchor, POWERS, INVERSES), (content, OTHER_POWERS, OTHER_INVERSES)):
+                sums = np.concatenate(([U(0)], np.cumsum(BYTE_VALUES[part] * powers[:len(part)])))
+                hashed.append(mix((sums[WINDOW:] - sums[:-WINDOW]) * inverses[:count]))
             at.append(np.arange(b, b + count))
     at = np.concatenate(at)
-    return np.minimum(np.concatenate(hashed), REPEAT - U(1)), np.zeros(len(at), np.uint64), at, np.ones(len(at), np.int64)
+    return np.minimum(np.concatenate(anchor), REPEAT - U(1)), np.concatenate(content) >> U(32), at, np.ones(len(at), np.int64)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -183,22 +187,16 @@ def _deal(buckets: int, common: np.ndarray):
     return run
 
 
-def _by_document(doc: np.ndarray, key: np.ndarray, rows: np.ndarray, column: str) -> pa.Table:
-    """One row per document with its structured rows as bytes."""
-    order = np.lexsort((key, doc))
-    doc, key, rows = doc[order], key[order], rows[order]
-    begin = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])))) if len(doc) else []
-    packed = pa.array([rows[a:b].tobytes() for a, b in zip(begin, [*begin[1:], len(rows)])] if len(doc) else [], pa.binary())
-    columns = {"doc": pa.array(doc[begin] if len(doc) else doc, pa.int64()),
-               "text_key": pa.array(key[begin] if len(doc) else key, pa.int64()),
-               "removed": pa.nulls(len(packed), pa.binary()), "asked": pa.nulls(len(packed), pa.binary())}
-    return pa.table(columns | {column: packed})
+def _found(doc: np.ndarray, key: np.ndarray, start: np.ndarray, windows: np.ndarray, anchor: np.ndarray | None = None) -> pa.Table:
+    """One row per run."""
+    runs = _runs(start, windows).view(np.int64)
+    anchors = pa.nulls(len(doc), pa.int64()) if anchor is None else pa.array(anchor.view(np.int64))
+    return pa.table({"doc": pa.array(doc, pa.int64()), "text_key": pa.array(key, pa.int64()), "run": pa.array(runs), "anchor": anchors})
 
 
-def _rows(kind: np.dtype, **columns: np.ndarray) -> np.ndarray:
-    out = np.empty(len(columns["start"]), kind)
-    for name, values in columns.items():
-        out[name] = values
+def _runs(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    out = np.empty(len(start), RUN)
+    out["start"], out["windows"] = start, windows
     return out
 
 
@@ -219,23 +217,24 @@ def _settle(table: pa.Table) -> pa.Table:
     known = anchor == REPEAT
     ask = new_content & ~known & (np.bincount(group, new_content)[group] > 1)
     gone = ~new_content | known
-    return pa.concat_tables([
-        _by_document(doc[gone], key[gone], _rows(RUN, start=start[gone], windows=windows[gone]), "removed"),
-        _by_document(doc[ask], key[ask], _rows(ASKED, anchor=anchor[ask], start=start[ask], windows=windows[ask]), "asked")])
+    return pa.concat_tables([_found(doc[gone], key[gone], start[gone], windows[gone]),
+                             _found(doc[ask], key[ask], start[ask], windows[ask], anchor[ask])])
 
 
 def _fetch(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            asked, ends = batch.column("asked").flatten(), np.cumsum(batch.column("asked").value_lengths().to_numpy())
+            runs, anchors = (asked.field(c).to_numpy() for c in ("run", "anchor"))
             texts = text_bytes(batch.column("text"))
             for i, text in enumerate(texts):
-                asked = np.frombuffer(b"".join(batch.column("asked")[i].as_py()), ASKED)
-                part = (mix(asked["anchor"]) % U(parts)).astype(np.int64)
+                here = slice(ends[i - 1] if i else 0, ends[i])
+                part = (mix(anchors[here].view(np.uint64)) % U(parts)).astype(np.int64)
                 for p in np.unique(part):
-                    mine = asked[part == p]
+                    mine = runs[here][part == p].view(RUN)
                     yield pa.RecordBatch.from_arrays([
                         pa.array([int(p)], pa.int32()), batch.column("doc").slice(i, 1), batch.column("text_key").slice(i, 1),
-                        pa.array([_rows(RUN, start=mine["start"], windows=mine["windows"]).tobytes()], pa.binary()),
+                        pa.array([mine.tobytes()], pa.binary()),
                         pa.array([b"".join(text[a:a + n + WINDOW - 1] for a, n in zip(mine["start"].tolist(), mine["windows"].tolist()))],
                                  pa.binary())], ["part", "doc", "text_key", "runs", "passages"])
     return run
@@ -272,12 +271,8 @@ def _sort(table: pa.Table) -> pa.Table:
     segment = np.repeat(np.arange(len(runs)), count)
     repeat = repeated_windows(text, begin[segment] + inside)
     start, segment = runs["start"][segment].astype(np.int64)[repeat] + inside[repeat], segment[repeat]
-    if not len(start):
-        return _by_document(doc[:0], key[:0], _rows(RUN, start=start, windows=start), "removed").select(["doc", "text_key", "removed"])
-    first = np.flatnonzero(np.concatenate(([True], (segment[1:] != segment[:-1]) | (start[1:] != start[:-1] + 1))))
-    return _by_document(doc[segment[first]], key[segment[first]],
-                        _rows(RUN, start=start[first], windows=np.diff(np.append(first, len(start)))), "removed").select(
-        ["doc", "text_key", "removed"])
+    first = np.flatnonzero(_changes(segment, start - np.arange(len(start)))) if len(start) else start
+    return _found(doc[segment[first]], key[segment[first]], start[first], np.diff(np.append(first, len(start))))
 
 
 def removed_spans(runs: np.ndarray) -> np.ndarray:
@@ -293,7 +288,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, copies = [], batch.column("copy").to_pylist()
         for i, text in enumerate(text_bytes(batch.column("text"))):
-            spans = removed_spans(np.frombuffer(b"".join(batch.column("removed")[i].as_py() or []), RUN))
+            spans = removed_spans(np.array(batch.column("removed")[i].as_py() or [], np.int64).view(RUN))
             if copies[i] > 1 and len(text) >= WINDOW:  # an equal row is earlier
                 spans = np.array([[0, len(text)]])
             edges = [0, *spans.ravel().tolist(), len(text)]
@@ -325,15 +320,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dealt = keyed.select("doc", "text_key", "text").mapInArrow(
         _deal(max(4, -(-size // BUCKET_BYTES)), common_anchors(keyed)), SEGMENTS)
     settled = checkpointed(dealt.groupBy("bucket").applyInArrow(_settle, FOUND))
-    asked = settled.where("asked is not null").groupBy("doc", "text_key").agg(F.collect_list("asked").alias("asked"))
-    windows = settled.agg(F.sum(F.length("asked"))).first()[0] or 0
-    parts = max(1, int(windows / ASKED.itemsize * (WINDOW + CHOICES // 2) / SORTED_BYTES))
+    asked = settled.where("anchor is not null").groupBy("doc", "text_key").agg(F.collect_list(F.struct("run", "anchor")).alias("asked"))
+    parts = max(1, int(settled.where("anchor is not null").count() * (WINDOW + CHOICES // 2) / SORTED_BYTES))
     placed = keyed.repartition("doc", "text_key")
     passages = placed.select("doc", "text_key", "text").dropDuplicates(["doc", "text_key"]).join(asked, ["doc", "text_key"]).mapInArrow(
         _fetch(parts), "part int, doc long, text_key long, runs binary, passages binary")
-    sorted_out = checkpointed(passages.groupBy("part").applyInArrow(_sort, "doc long, text_key long, removed binary"))
-    removed = settled.where("removed is not null").select("doc", "text_key", "removed").union(sorted_out)
-    removed = removed.groupBy("doc", "text_key").agg(F.collect_list("removed").alias("removed"))
+    sorted_out = checkpointed(passages.groupBy("part").applyInArrow(_sort, FOUND))
+    removed = settled.where("anchor is null").union(sorted_out).groupBy("doc", "text_key").agg(F.collect_list("run").alias("removed"))
     # Numbered by a window, equal rows meet however Spark joins.
     joined = keyed.join(removed, ["doc", "text_key"], "left").withColumn(
         "copy", F.row_number().over(Window.partitionBy("doc", "text_key").orderBy("doc")))
