@@ -4,7 +4,7 @@ limits, answer shapes, and the requests still to be sent."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutlake.functions import jsonx
@@ -220,3 +220,27 @@ def audit_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded model answers checked against the shape that was asked for."""
     calls, presets = load(spark, tables_dir, "provider_calls", "presets")
     return answer_violations(calls, responses.extraction_modes(presets))
+
+
+def scoring_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the scores under each tag tell later adopters from other researched companies.
+
+    ``auc`` is the share of pairs of an adopter and another company in which the adopter scored higher, equal
+    scores counting half.  It comes from counts per score, so no pair is ever formed."""
+    scores, log = load(spark, tables_dir, "score_log", "research_log")
+    usable = attempts.ok("error") & F.col("research_priority_score").between(0, 5)
+    last = attempts.last_per_key(scores.filter(usable).select("rcid", "tag", "seq", "research_priority_score"), ["rcid", "tag"])
+    verdicts = _successes(log).groupBy("rcid").agg(F.bool_or("adopted").alias("adopter"))
+    counts = last.join(verdicts, "rcid", "left").groupBy("tag", F.col("research_priority_score").alias("score")).agg(
+        F.count("*").alias("scored"), F.count("adopter").alias("researched"), F.count_if("adopter").alias("adopters"))
+    others = F.col("researched") - F.col("adopters")
+    below = F.sum(others).over(Window.partitionBy("tag").orderBy("score")) - others / 2
+    high = lambda c: F.coalesce(F.sum(F.when(F.col("score") >= 4, F.col(c))), F.lit(0))
+    per_tag = counts.withColumn("won", F.col("adopters") * below).groupBy("tag").agg(
+        *[F.sum(c).alias(c) for c in ("scored", "researched", "adopters", "won")],
+        high("researched").alias("selected"), high("adopters").alias("selected_adopters"))
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return scores.select("tag").distinct().join(per_tag, "tag", "left").select(
+        "tag", none("scored"), none("researched"), none("adopters"),
+        F.try_divide("won", F.col("adopters") * others).alias("auc"), none("selected"), none("selected_adopters"),
+        F.coalesce(F.col("adopters") - F.col("selected_adopters"), F.lit(0)).alias("missed_adopters"))

@@ -155,6 +155,27 @@ PRESETS = _s(
 
 PROMPT_TEMPLATES = _s(("template_id", StringType()), ("stage", StringType()), ("body", StringType()))
 
+TIER_QUEUE = _s(
+    ("queue_id", LongType()),
+    ("run_id", StringType()),
+    ("rcid", LongType()),
+    ("queued_at", TimestampType()),
+)
+
+TIER_CALLS = _s(
+    ("call_id", LongType()),
+    ("run_id", StringType()),
+    ("rcid", LongType()),
+    ("preset", StringType()),
+    ("attempt", IntegerType()),
+    ("started_at", TimestampType()),
+    ("duration_ms", LongType()),
+    ("http_status", IntegerType()),
+    ("error", StringType()),
+    ("cost_usd", MONEY),
+    ("body", StringType()),
+)
+
 TABLES = {
     "companies": COMPANIES,
     "search_log": SEARCH_LOG,
@@ -164,4 +185,6 @@ TABLES = {
     "run_params": RUN_PARAMS,
     "presets": PRESETS,
     "prompt_templates": PROMPT_TEMPLATES,
+    "tier_queue": TIER_QUEUE,
+    "tier_calls": TIER_CALLS,
 }

@@ -8,7 +8,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["companies", "search_log", "score_log", "research_log", "provider_calls", "run_params", "presets",
-          "prompt_templates"]
+          "prompt_templates", "tier_queue", "tier_calls"]
 
 
 def data_dir(sf: str = "0.01") -> str:
