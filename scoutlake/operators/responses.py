@@ -315,6 +315,21 @@ def classify_probes(calls: DataFrame) -> DataFrame:
     )
 
 
+def reply_failed(status: int | None, error: str | None) -> bool:
+    """Whether a live reply is a failure: an error text or a failure status."""
+    return bool(error) or (status is not None and status >= 400)
+
+
+def retry_delay_s(service: str, status: int | None, error: str | None, attempt: int) -> float | None:
+    """Seconds to wait before a live call is repeated; None if it isn't to be: it succeeded, failed
+    for good or was repeated often enough.  The same rules as ``classify_failures``."""
+    auth = service in DEEP_SERVICES and status in AUTH_STATUS
+    passing = status == QUOTA_STATUS or status in TRANSIENT_STATUS or (error or "").lower().startswith(TRANSIENT_PREFIXES)
+    if not reply_failed(status, error) or attempt >= MAX_RETRIES or not (passing or auth):
+        return None
+    return float((AUTH_BASE_DELAY_S if auth else BASE_DELAY_S[service]) * 2 ** attempt)
+
+
 def classify_failures(calls: DataFrame) -> DataFrame:
     """Failed calls labelled quota, transient or permanent, with the next retry
     delay (base x 2^attempt for three retries) and whether the failure is fatal
