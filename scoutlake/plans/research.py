@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scoutlake import schemas
 from scoutlake.operators import attempts, reports, responses, selection
+from scoutlake.operators.components import checkpointed
 from scoutlake.operators.enrich import NO_RESPONSE, latest_calls
 from scoutlake.operators.ordered import running
 from scoutlake.plans.common import load
@@ -61,28 +62,18 @@ def research_attempts(requests: DataFrame, calls: DataFrame, modes: dict[str, st
     )
 
 
-def research_pass(spark: SparkSession, tables_dir: str, preset: str = "deep", n: int = 50,
-                  priorities=(5, 4), seed: int = 2026, cap_usd: float | None = 200.0, run_id: str | None = None,
-                  log_dir: str | None = None, count_failed_cost: bool = True) -> DataFrame:
-    """Research a stratified sample under one preset, highest priority first,
-    skipping keys already researched successfully, until the spending cap or
-    a fatal error; append the admitted attempts to the research log.
-
-    Sampling comes before the resume check, so a rerun finishes the same
-    sample.  Spend is a running total in queue order (failed calls count,
-    since they are paid); the call that reaches the cap is kept."""
-    scores, companies, base, calls, presets = load(
-        spark, tables_dir, "score_log", "companies", "research_log", "provider_calls", "presets")
-    log_dir = log_dir or work_dir(spark, "research_log")
-    run_id = run_id or f"research_{preset}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
-    log = whole_log(spark, base, log_dir, schemas.RESEARCH_LOG)
+def research_rows(scores: DataFrame, companies: DataFrame, log: DataFrame, calls: DataFrame, presets: DataFrame, run_id: str,
+                  preset: str = "deep", n: int = 50, priorities=(5, 4), seed: int = 2026, cap_usd: float | None = 200.0,
+                  count_failed_cost: bool = True) -> DataFrame:
+    """New research log lines: the admitted attempts of one research pass (see ``research_pass``)."""
     cands = selection.select_candidates(scores, companies)
     sample = selection.stratified_sample(cands, n=n, priorities=priorities, seed=seed)
     done = log.filter((F.col("preset") == preset) & attempts.ok("error")).select("rcid").distinct()
     todo = sample.join(done, "rcid", "left_anti").select(
         "rcid", F.lit(preset).alias("preset"), F.col("research_priority_score").alias("priority"),
         "name", "homepage_url", "short_description")
-    tried = research_attempts(todo, calls, responses.extraction_modes(presets), run_id)
+    # Written once: the spending so far, the stop point and the admitted rows all read this copy.
+    tried = checkpointed(research_attempts(todo, calls, responses.extraction_modes(presets), run_id))
     queued = tried.withColumn("_q", F.struct((-F.col("priority")).alias("p"), F.col("rcid").alias("k")))
     cost = F.coalesce(F.col("cost_usd"), F.lit(0).cast("decimal(18,8)"))
     if not count_failed_cost:
@@ -94,10 +85,32 @@ def research_pass(spark: SparkSession, tables_dir: str, preset: str = "deep", n:
     if cap_usd is not None:
         blocked = blocked | (F.col("_spent") >= F.lit(cap_usd).cast("decimal(18,8)"))
     stop = spent.filter(blocked).agg(F.min("_q").alias("_stop")).first()["_stop"]
-    admitted = spent
+    admitted = queued
     if stop is not None:
-        admitted = spent.filter(F.col("_q") < F.struct(F.lit(stop["p"]).alias("p"), F.lit(stop["k"]).alias("k")))
-    rows = number_rows(admitted.withColumn("_p", -F.col("priority")), next_seq(log), ["_p", "rcid"], bucket=bucket)
+        admitted = queued.filter(F.col("_q") < F.struct(F.lit(stop["p"]).alias("p"), F.lit(stop["k"]).alias("k")))
+    return number_rows(admitted.withColumn("_p", -F.col("priority")), next_seq(log), ["_p", "rcid"], bucket=bucket)
+
+
+def new_run_id(kind: str) -> str:
+    return f"{kind}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
+
+
+def research_pass(spark: SparkSession, tables_dir: str, preset: str = "deep", n: int = 50,
+                  priorities=(5, 4), seed: int = 2026, cap_usd: float | None = 200.0, run_id: str | None = None,
+                  log_dir: str | None = None, count_failed_cost: bool = True) -> DataFrame:
+    """Research a stratified sample under one preset, highest priority first,
+    skipping keys already researched successfully, until the spending cap or
+    a fatal error; append the admitted attempts to the research log.
+
+    Sampling comes before the resume check, so a rerun finishes the same
+    sample.  Spend is a running total in queue order (failed calls count,
+    since they are paid); the call that reaches the cap is kept."""
+    scores, companies, base, calls, presets = load(
+        spark, tables_dir, "score_log", "companies", "research_log", "provider_calls", "presets")
+    log_dir = log_dir or work_dir(spark, "research_log")
+    log = whole_log(spark, base, log_dir, schemas.RESEARCH_LOG)
+    rows = research_rows(scores, companies, log, calls, presets, run_id or new_run_id(f"research_{preset}"), preset, n, priorities, seed,
+                         cap_usd, count_failed_cost)
     return append_batch(spark, rows, log_dir, schemas.RESEARCH_LOG)
 
 
