@@ -2,11 +2,11 @@
 
 Each page is cut into blocks, each block standing in nested elements.  An element's
 subtree gets a hash over its tags and text, and Spark counts on how many pages of a host
-a subtree recurs.  Subtrees that recur on many pages whose articles differ are the site's
-template and go, as do elements that say what they are (``nav``, ``footer``, forms,
+a subtree recurs.  Subtrees that recur on a large share of pages whose articles differ are the
+site's template and go, as do elements that say what they are (``nav``, ``footer``, forms,
 adverts).  All else stays, inside a marked article or not.  What stands in an ``article``
 is never taken for a template, because sites also quote the same passage in many articles;
-in the rest of ``main`` only what recurs with half of the site's articles is.
+the rest of ``main`` must recur with half of the site's articles to be template.
 """
 
 from __future__ import annotations
@@ -37,28 +37,50 @@ EMPTY = frozenset("area base col embed hr link meta param source track".split())
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 BESIDE = frozenset("nav header footer aside form menu dialog head".split())
-#: Words in class, id or role of elements that are not part of the article.
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|newsletter|subscribe|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|share|social|related|pagination|complementary|"
-    r"contentinfo)(?:$|[\s_-])", re.I)
+#: Words in class, id or role of elements that are not part of the article...
+NAMES = (r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|newsletter|subscribe|nav\w*|menu|breadcrumbs?|"
+         r"sidebar|footer|masthead|comments?|disqus|replies|share|sharing|social|related|pagination|complementary|contentinfo")
+#: ...and words that may stand beside these in one name.  Any other word gives the name another meaning.
+WITH_NAMES = (r"site|page|main|global|top|bottom|left|right|primary|secondary|inner|outer|bar|box|list|links?|items?|icons?|buttons?|"
+              r"widgets?|wrap(?:per)?|container|block|section|area|row|modal|overlay|form|text|slot|unit|\d+")
+NAMED = re.compile(rf"(?:^|\s)(?:(?:{WITH_NAMES})[_-]+)*(?:{NAMES})(?:[_-]+(?:{NAMES}|{WITH_NAMES}))*(?=\s|$)", re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 FEW_TEMPLATES = 1_000_000
 
 
 class Element:
-    __slots__ = ("tag", "parent", "beside", "article", "main", "hash", "key")
+    __slots__ = ("tag", "parent", "named", "beside", "article", "main", "hash", "key")
 
     def __init__(self, tag: str, parent: "Element | None", attributes: str):
         names = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(attributes)) if attributes else ""
         self.tag, self.parent = tag, parent
         self.article = tag == "article" or bool(parent and parent.article)
         self.main = tag == "main" or bool(parent and parent.main)
-        self.beside = bool(parent and parent.beside) or tag in BESIDE or bool(names and NAMES.search(names))
+        self.named = bool(names and NAMED.search(names))
+        self.beside = False
         self.hash = xxhash.xxh3_64(f"{tag} {names}".encode())
         self.key = None
 
 
+def _set_beside(elements: list[Element], found: list[tuple[Element, str]]) -> None:
+    """Decides which elements don't belong to the article.  An article's own header is part of it.
+
+    A name doesn't count for an element that holds the page's ``main`` or its title.  If that leaves
+    no text, it doesn't count for one that holds an ``article`` either, and in the end for none."""
+    exempt: set[Element] = set()
+    for holders in (("main", "h1"), ("article",), None):
+        for element in elements:
+            if holders and element.tag in holders:
+                while element and element not in exempt:
+                    exempt.add(element)
+                    element = element.parent
+        for e in elements:
+            own_header = e.tag == "header" and (e.article or e.main)
+            e.beside = bool(e.parent and e.parent.beside) or (e.tag in BESIDE and not own_header) or bool(holders and e.named and e not in exempt)
+        if any(not e.beside for e, _ in found):
+            return
+
+
 def blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     """The text blocks of a page, each with its innermost block element, in page
     order, and all block elements with ``key`` set to the hash of their subtree."""
@@ -107,6 +129,7 @@ def blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     while here.parent:
         here = close(here)
     close(here)
+    _set_beside(elements, found)
     return found, elements
 
 
@@ -157,12 +180,12 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
-def extract_text(pages: DataFrame, many_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, share: float = 0.25) -> DataFrame:
     """The main text of every page.
 
     ``pages`` needs ``page_id`` (long), ``url`` and ``html``; other columns are ignored.
-    A subtree is template if it recurs with ``many_pages`` different articles of its host,
-    or with half of them and three at least on smaller sites and inside ``main``.
+    A subtree is template if it recurs with this ``share`` of its host's different articles (inside
+    ``main`` with half of them), and with three at least.
 
     Returns one row per page: ``page_id``, ``url``, ``text`` and ``n_chars`` (its code points).
     White space inside a block becomes one space; blocks are joined by line ends.
@@ -175,7 +198,7 @@ def extract_text(pages: DataFrame, many_pages: int = 10) -> DataFrame:
     sites = counted.groupBy("host").agg(F.count_distinct("article").alias("articles"))
     half = F.greatest(F.lit(3), F.col("articles") / 2)
     recurring = counted.groupBy("host", "subtree").count().where("count >= 3").join(sites, "host").where(
-        F.col("count") >= F.least(F.lit(many_pages), half))
+        F.col("count") >= F.col("articles") * share)
     templates = checkpointed(recurring.groupBy("host").agg(
         F.array_sort(F.collect_list("subtree")).alias("template"),
         F.array_sort(F.collect_list(F.when(F.col("count") >= half, F.col("subtree")))).alias("common")))
