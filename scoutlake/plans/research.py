@@ -5,11 +5,10 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
-from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from scoutlake import schemas
 from scoutlake.operators import attempts, reports, responses, selection
@@ -20,8 +19,9 @@ from scoutlake.plans.common import load
 from scoutlake.plans.exports import EXPERIMENT_LAYOUT, finding_rows
 from scoutlake.plans.logstore import append_batch, next_seq, number_rows, whole_log
 from scoutlake.plans.screening import iso_utc
-from scoutlake.session import checkpoint_root, work_dir
+from scoutlake.session import work_dir
 from scoutlake.sources.logs import export_csv
+from scoutlake.sources.store import Store
 
 FINDINGS_SCHEMA = "struct<findings:array<struct<finding_id:int, AI_tool_used:string, use_case:string, business_function:string, evidence_description:string, source_url:string, source_type:string>>, no_finding_reason:string>"
 
@@ -256,61 +256,38 @@ def stage_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ snapshot
 
-SNAPSHOT_BUCKETS = 64
+BEST = "best_attempts"
+SNAPSHOT = StructType([*schemas.RESEARCH_LOG, StructField("first_seq", LongType()), StructField("part", IntegerType())])
 
 
-def _bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("rcid", "preset"), F.lit(buckets)).cast("int"))
+def upsert_best_attempts(spark: SparkSession, new_rows: DataFrame, snapshot_dir: str) -> None:
+    """Adds new attempts to a best-attempt snapshot.
 
+    Only the best of the new attempts are written, so a small batch writes little however large the snapshot is.
+    Readers merge these parts: the best-attempt rule over them equals the rule over the whole log, and adding the same
+    attempts twice changes nothing.  ``fold_snapshot`` makes one part of them now and then."""
+    new = attempts.best_attempt(new_rows.select(*schemas.RESEARCH_LOG.fieldNames()))
+    Store(spark, snapshot_dir).extend(BEST, new.drop("ok"))
 
-def upsert_best_attempts(spark: SparkSession, new_rows: DataFrame, snapshot_dir: str,
-                         buckets: int = SNAPSHOT_BUCKETS) -> None:
-    """Merge new attempts into a best-attempt snapshot and its findings table.
 
-    Both tables are partitioned by a hash bucket of (rcid, preset).  Only the
-    buckets that new rows touch are read, merged with the best-attempt rule
-    (applying it to the union equals the rule on the whole log, and merging
-    the same rows twice changes nothing) and rewritten with dynamic partition
-    overwrite; every other bucket is left as it is.  A merge rewrites every
-    bucket its rows touch, so choose ``buckets`` so that one bucket holds
-    roughly 128 MB to 1 GB of snapshot: small batches then rewrite a small
-    share of it."""
-    from scoutlake.plans.exports import PRODUCTION_LAYOUT
+def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The best attempt per company and preset over everything added so far."""
+    parts = Store(spark, snapshot_dir).read(BEST, SNAPSHOT)
+    # An attempt added twice is in two parts; the part makes its lines differ, so that one of them is picked.
+    lines = parts.withColumn("line", F.shiftleft("seq", 20) + F.col("part"))
+    return attempts.best_attempt(lines, seq="line").drop("line", "part")
 
-    snap_path, find_path = f"{snapshot_dir}/best", f"{snapshot_dir}/findings"
-    new = _bucket(new_rows.select(*schemas.RESEARCH_LOG.fieldNames()), buckets)
-    touched = new.select("bucket").distinct()
-    try:
-        current = spark.read.parquet(snap_path).join(touched, "bucket", "left_semi")
-        current = current.select(*schemas.RESEARCH_LOG.fieldNames(), "first_seq", "bucket")
-    except AnalysisException:
-        current = None
-    fresh = new.withColumn("first_seq", F.col("seq"))
-    if current is not None:
-        # A replayed batch brings back lines the snapshot already holds; the
-        # same line must not enter the merge twice.
-        held = current.select(*[F.col(c).alias(f"_h_{c}") for c in ("bucket", "rcid", "preset", "seq")])
-        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_h_{c}")) for c in ("bucket", "rcid", "preset", "seq")])
-        fresh = fresh.join(held, same, "left_anti")
-    allr = fresh if current is None else current.unionByName(fresh)
-    merged = attempts.best_attempt(allr, keys=("bucket", "rcid", "preset"))
-    # The merge reads the buckets it is about to overwrite, so it is written aside
-    # first; Spark removes the checkpoint once nothing uses it any more.
-    checkpoint_root(spark)
-    merged = merged.repartition("bucket").checkpoint()
-    opts = {"partitionOverwriteMode": "dynamic"}
-    merged.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(snap_path)
-    findings = finding_rows(merged.drop("ok", "first_seq"), PRODUCTION_LAYOUT)
-    findings = findings.join(merged.select("seq", "bucket"), "seq", "inner")
-    findings.repartition("bucket").write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(find_path)
 
+def read_snapshot_findings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The findings of the snapshot in the production layout."""
+    from scoutlake.plans.exports import PRODUCTION_LAYOUT
 
-def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{snapshot_dir}/best")
+    return finding_rows(read_snapshot(spark, snapshot_dir).drop("ok", "first_seq"), PRODUCTION_LAYOUT)
 
 
-def read_snapshot_findings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{snapshot_dir}/findings")
+def fold_snapshot(spark: SparkSession, snapshot_dir: str) -> None:
+    """Replaces the parts of a snapshot by one.  Readers that began before keep reading the old parts."""
+    Store(spark, snapshot_dir).replace(BEST, read_snapshot(spark, snapshot_dir).drop("ok").withColumn("part", F.lit(0)))
 
 
 def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str, run_id: str,

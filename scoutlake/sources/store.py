@@ -95,6 +95,32 @@ class Store:
     def steps(self) -> list[str]:
         return list(self._newest()[1]["steps"])
 
+    def last_seq(self, log: str) -> int:
+        """The last line number of a log; -1 if it has none."""
+        return self._newest()[1]["last_seq"].get(log, -1)
+
+    def extend(self, table: str, rows: DataFrame) -> None:
+        """Adds rows to a table, with the number of its parts so far as ``part``."""
+        number, version = self._newest()
+        parts = version["tables"].setdefault(table, [])
+        parts.append(self._write(table, rows.withColumn("part", F.lit(len(parts)))))
+        self._commit(number, version)
+
+    def index_lines(self, log: str, lines: DataFrame) -> None:
+        """Enters the keys of a log that is kept elsewhere into the index, once; later appends go on after its last line."""
+        step = f"index {log}"
+        if self.step(step) is not None:
+            return
+        number, version = self._newest()
+        keys = self._write_index(log, lines)
+        version["tables"].setdefault(INDEX, []).append(keys)
+        version["last_seq"][log] = self._read(keys).agg(F.max("last_seq")).first()[0] or 0
+        version["steps"][step] = keys
+        self._commit(number, version)
+
+    def _write_index(self, log: str, lines: DataFrame) -> str:
+        return self._write(INDEX, index_rows(log, lines).withColumn("bucket", key_bucket()).repartition("bucket"), ("bucket",))
+
     def append(self, log: str, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Adds lines to a log and its keys to the index, both in one version, and returns the added lines.
 
@@ -107,7 +133,7 @@ class Store:
             fresh = fresh.filter(F.col("seq") > version["last_seq"][log])
         path = self._write(log, fresh)
         written = self._read(path, schema)
-        keys = self._write(INDEX, index_rows(log, written).withColumn("bucket", key_bucket()).repartition("bucket"), ("bucket",))
+        keys = self._write_index(log, written)
         last = written.agg(F.max("seq")).first()[0]
         if last is not None:
             version["tables"].setdefault(log, []).append(path)

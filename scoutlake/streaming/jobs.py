@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoutlake import schemas
 from scoutlake.operators.attempts import ok
-from scoutlake.plans.logstore import whole_log
-from scoutlake.plans.research import upsert_best_attempts
+from scoutlake.plans.research import read_snapshot_findings, upsert_best_attempts
+from scoutlake.sources.store import Store
 
 
 def _writer(stream: DataFrame, checkpoint: str, fn, available_now: bool, output_mode: str = "append"):
@@ -47,19 +47,20 @@ def stream_findings(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 def read_findings(spark: SparkSession, out_dir: str, mode: str = "best") -> DataFrame:
     """The current findings table of ``stream_findings``."""
     if mode == "best":
-        return spark.read.parquet(f"{out_dir}/findings").withColumn("rcid", F.col("company_id"))
+        return read_snapshot_findings(spark, out_dir).withColumn("rcid", F.col("company_id"))
     return spark.read.parquet(f"{out_dir}/append")
 
 
 def stream_enrich(spark: SparkSession, source_dir: str, base_log: DataFrame, calls: DataFrame, log_dir: str,
                   checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Run the search pass on company lines as they arrive.  Each batch skips
-    keys already in the log (the base table or any earlier batch, including a
-    batch written before a crash), so no key is processed twice across
-    restarts.  A key is searched with its first line, also when later lines of it
+    """Run the search pass on company lines as they arrive and append to the
+    search log of the store in ``log_dir``.  Each batch skips keys already in the log (the base
+    table or any earlier batch, including a batch written before a crash), so no key is
+    processed twice across restarts.  It looks them up in the store's key index, which takes in the base
+    table once, and reads only the parts of the index that can hold its keys.  A key is searched with its first line, also when later lines of it
     arrive in the same batch, so the result doesn't depend on the batching."""
     from scoutlake.functions.text import digits_key
-    from scoutlake.plans.screening import run_search_pass
+    from scoutlake.plans.screening import search_rows
 
     reader = spark.readStream.schema(schemas.COMPANIES)
     if max_files_per_trigger:
@@ -67,9 +68,12 @@ def stream_enrich(spark: SparkSession, source_dir: str, base_log: DataFrame, cal
     stream = reader.parquet(source_dir)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        log = whole_log(spark, base_log, log_dir, schemas.SEARCH_LOG)
-        first = batch.groupBy(digits_key("rcid")).agg(F.min("seq").alias("seq")).select("seq")
-        run_search_pass(spark, batch.join(first, "seq", "left_semi"), log, calls, log_dir)
+        store = Store(spark, log_dir)
+        store.index_lines("search_log", base_log)
+        first = batch.groupBy(digits_key("rcid").alias("rcid")).agg(F.min("seq").alias("seq"))
+        done = store.key_index("search_log", first)
+        rows = search_rows(batch.join(first.select("seq"), "seq", "left_semi"), done, calls, start=store.last_seq("search_log") + 1)
+        store.append("search_log", rows)
 
     return _writer(stream, checkpoint, batch_fn, available_now).start()
 

@@ -10,6 +10,7 @@ from scoutlake.operators import attempts
 from scoutlake.plans import analytics, exports, research, screening
 from scoutlake.plans.common import load
 from scoutlake.sources.logs import export_csv, read_csv, read_log
+from scoutlake.sources.store import Store
 from scoutlake.streaming import jobs
 from tests.conftest import data_dir
 
@@ -80,6 +81,19 @@ def test_upsert_equals_best_attempt(spark, out_dir):
     assert f.count() == exports.findings_export(spark, data_dir("0.01")).count()
 
 
+def test_folding_keeps_a_snapshot_and_small_batches_write_little(spark, out_dir):
+    log = load(spark, data_dir("0.01"), "research_log")
+    research.upsert_best_attempts(spark, log, out_dir)
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{out_dir}/{research.BEST}") for f in files)
+    before, rows = size(), sorted(map(repr, research.read_snapshot(spark, out_dir).collect()))
+    research.upsert_best_attempts(spark, log.orderBy("seq").limit(1), out_dir)
+    assert size() - before < before / 3
+    assert sorted(map(repr, research.read_snapshot(spark, out_dir).collect())) == rows
+    research.fold_snapshot(spark, out_dir)
+    research.upsert_best_attempts(spark, log.filter("seq % 7 = 0"), out_dir)
+    assert sorted(map(repr, research.read_snapshot(spark, out_dir).collect())) == rows
+
+
 def _split_write(df, path, parts=4):
     lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
     k = F.floor((F.col("seq") - lo) * parts / (hi - lo + 1))
@@ -114,7 +128,7 @@ def test_stream_enrich_restart_equals_batch(spark, out_dir):
     for w in writes[2:]:
         w()
     jobs.stream_enrich(spark, src, base, calls, log, chk).awaitTermination()
-    got = spark.read.schema(schemas.SEARCH_LOG).parquet(f"{log}/batch-*").select("rcid")
+    got = Store(spark, log).read("search_log", schemas.SEARCH_LOG).select("rcid")
     want = screening.search_pass(spark, d, log_dir=f"{out_dir}/batchlog").select("rcid")
     assert sorted(r.rcid for r in got.collect()) == sorted(r.rcid for r in want.collect())
 
