@@ -14,6 +14,7 @@ from scoutlake import schemas
 from scoutlake.operators import attempts, reports, responses, selection
 from scoutlake.operators.components import checkpointed
 from scoutlake.operators.enrich import NO_RESPONSE, latest_calls
+from scoutlake.operators.journal import remembered
 from scoutlake.operators.ordered import running
 from scoutlake.plans.common import load
 from scoutlake.plans.exports import EXPERIMENT_LAYOUT, finding_rows
@@ -303,7 +304,8 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
     its total spend and a fatal flag reach the driver.  The cap can be
     overshot by at most one wave; a fatal answer stops the rest of its own
     task (those requests are logged as skipped and stay pending) and all later
-    waves.
+    waves.  Answers are saved in a journal as they arrive, so neither a repeated task nor
+    a run started again under the same ``run_id`` pays for them twice.
     ``provider(request) -> {"status", "error", "body"}`` returns a research
     response envelope as the body.  With ``presets`` the request also has its
     preset's ``model``, ``max_steps`` and ``supports_schema``.  A company may be queued
@@ -323,7 +325,7 @@ def research_waves(spark: SparkSession, queue: DataFrame, provider, log_dir: str
         if presets is not None:
             asked = asked.join(presets.select("preset", "model", "max_steps", "supports_schema"), "preset", "left")
         answered = f"{log_dir}/calls-{run_id}-{uuid.uuid4().hex[:12]}"
-        enrich(asked, provider, "request_key", partitions=partitions, rpm=rpm,
+        enrich(asked, remembered(provider, "request_key", f"{log_dir}/journal-{run_id}"), "request_key", partitions=partitions, rpm=rpm,
                stop_on=lambda o: o["status"] in responses.AUTH_STATUS).write.mode("errorifexists").parquet(answered)
         outcomes = spark.read.parquet(answered)
         calls = outcomes.select(

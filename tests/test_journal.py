@@ -1,11 +1,12 @@
 """Calls to a provider made up for these tests, with a worker that dies on the way."""
 
 import os
+import time
 from collections import Counter
 
 import pytest
 
-from scoutlake.operators.journal import journaled_calls
+from scoutlake.operators.journal import journaled_calls, remembered, tasks_for
 from scoutlake.operators.responses import retry_delay_s
 
 
@@ -27,13 +28,13 @@ def test_answered_requests_are_never_called_again(spark, out_dir):
         return {"status": 200, "body": f"answer {rcid}", "cost_usd": 0.5, "call_id": rcid}
 
     requests = spark.range(40).select("id").withColumnRenamed("id", "rcid").coalesce(1)
-    tries = journaled_calls(requests, provider, "rcid", f"{out_dir}/journal", "tier", wait=False)
+    run = lambda: journaled_calls(requests, provider, "rcid", f"{out_dir}/journal", "tier", tasks=1, pause=False)
     with pytest.raises(Exception):
-        tries.collect()
+        run().collect()
     before = len(os.listdir(calls))
     assert before > 0
-    rows = tries.collect()
-    assert tries.count() == len(rows) == 40 + 2 * 4
+    rows = run().collect()
+    assert run().count() == len(rows) == 40 + 2 * 4
     made = Counter(tuple(name.split("-")[:2]) for name in os.listdir(calls))
     assert set(made.values()) == {1} and len(made) == len(rows)
     assert {r.body for r in rows if r.status == 200} == {f"answer {i}" for i in range(40) if i % 10 != 4}
@@ -46,3 +47,39 @@ def test_retry_delays():
     assert retry_delay_s("search", 401, None, 0) is None and retry_delay_s("search", 429, None, 1) == 2
     assert retry_delay_s("tier", None, "Timeout: read", 0) == 5 and retry_delay_s("tier", 200, "", 0) is None
     assert retry_delay_s("tier", None, "other", 0) is None and retry_delay_s("tier", 501, None, 0) is None
+
+
+def test_limits_hold_over_uneven_tasks_and_are_used_up(spark, out_dir):
+    """All requests begin in one partition and a few calls are very slow.  A minute lasts two seconds here."""
+    os.mkdir(f"{out_dir}/starts")
+
+    def provider(request, attempt):
+        open(f"{out_dir}/starts/{time.time()}-{request['rcid']}", "w").close()
+        time.sleep(1.5 if request["rcid"] % 20 == 0 else 0.01)
+        return {"status": 200}
+
+    requests = spark.range(240).withColumnRenamed("id", "rcid").coalesce(1)
+    journaled_calls(requests, provider, "rcid", f"{out_dir}/journal", "tier", tasks=5, in_flight=20, per_minute=48, minute_s=2.0).collect()
+    starts = sorted(float(name.split("-")[0]) for name in os.listdir(f"{out_dir}/starts"))
+    assert len(starts) == 240
+    # A tenth of a second for the way from the pace to the provider.
+    assert all(b - a > 1.9 for a, b in zip(starts, starts[48:]))
+    assert starts[-1] - starts[0] < 1.3 * 2.0 * (240 / 48 - 1) + 1
+
+
+def test_limits_are_dealt_in_equal_shares():
+    assert (tasks_for(150, 3, 8), tasks_for(950, None, 8), tasks_for(None, None, 8), tasks_for(7, None, 4)) == (3, 5, 8, 1)
+
+
+def test_remembered_answers(out_dir):
+    """An answer is asked for once, a failure again."""
+    asked = []
+
+    def provider(request):
+        asked.append(request["id"])
+        return {"status": 200 if request["id"] == 1 else 500, "body": "x"}
+
+    for _ in range(2):
+        call = remembered(provider, "id", out_dir)
+        assert call({"id": 1}) == {"status": 200, "error": None, "body": "x"} and call({"id": 2})["status"] == 500
+    assert asked == [1, 2, 2]
