@@ -10,7 +10,7 @@ leave the executors, and each round ends with a checkpoint in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutlake.session import checkpoint_root
@@ -22,20 +22,42 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _star(links: DataFrame, larger: bool) -> DataFrame:
+def common_keys(rows: DataFrame, *columns: str) -> tuple[tuple, list[int]]:
+    """Values that fill more than a thousandth of a column of longs, so fewer than a
+    thousand a column, and a pair that tells whether two tables hold the same rows."""
+    sketches = [F.expr(f"approx_top_k({c}, 1000, 10000)") for c in columns]
+    n, checksum, *tops = rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), *sketches).first()
+    return (n, checksum), sorted({t["item"] for top in tops for t in top or [] if t["count"] > max(1000, n // 1000)})
+
+
+def with_least(rows: DataFrame, key: str, value: str, common: list[int]) -> DataFrame:
+    """The rows with ``least``, the smallest ``value`` under their ``key``; neither
+    column may hold nulls.  Rows of the ``common`` keys would crowd one task each:
+    their least values are aggregated where the rows lie and broadcast.  A key
+    missing from that list only takes the other way to the same result."""
+    # In ascending order the smallest value so far is the smallest of all.
+    ascending = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rare = rows.where(~F.col(key).isin(common)) if common else rows
+    found = rare.withColumn("least", F.min(value).over(ascending))
+    if common:
+        held = rows.where(F.col(key).isin(common))
+        found = found.unionByName(held.join(F.broadcast(held.groupBy(key).agg(F.min(value).alias("least"))), key))
+    return found
+
+
+def _star(links: DataFrame, larger: bool, hubs: list[int]) -> DataFrame:
     """One step over links (a, b).  ``larger``: over both directions, moving a
     node's larger neighbours; else over links to smaller nodes only."""
     if larger:
         near = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         near = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = near.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    joined = near.join(least, "a")
+    tied = with_least(near, "a", "b", hubs).withColumn("m", F.least("a", "least"))
     if larger:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        moved = tied.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
-        moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
-            least.select("a", F.col("m").alias("b")))
+        # The row of the smallest neighbour ties the node itself to it.
+        moved = tied.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
     return moved.where("a <> b").distinct()
 
 
@@ -45,11 +67,12 @@ def components(links: DataFrame) -> DataFrame:
     a null end or of a node with itself are ignored, repeats don't matter."""
     a, b = links.columns
     links = checkpointed(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct())
-    state = None
+    # A node has no more smaller neighbours after the first step than before, so the hubs found hold for both.
+    state, hubs = common_keys(links, "a", "b")
     while True:
-        links = checkpointed(_star(_star(links, larger=True), larger=False))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        before = state
+        links = checkpointed(_star(_star(links, True, hubs), False, hubs))
+        state, hubs = common_keys(links, "a", "b")
+        if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct())
-        state = now

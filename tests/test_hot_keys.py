@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoutlake.operators.attempts import best_attempt, last_per_key
+from scoutlake.operators.components import components
 from scoutlake.operators.ordered import budget_cutoff, rate_audit, running_progress
 from scoutlake.operators.stats import exact_median
 
@@ -144,3 +145,12 @@ def test_rate_audit_with_a_burst(spark):
             gap = None if i == 0 else float(sec - mine[i - 1][0])
             want[cid] = (n, gap, n > 20)
     assert got == want
+
+
+def test_components_with_hubs(spark):
+    """Two hubs of thousands of neighbours, as smallest and as largest node, beside a path, loops and repeats."""
+    links = [(1, i) for i in range(10, 3000)] + [(90_000, i) for i in range(5000, 8000)]
+    links += [(i, i + 1) for i in range(20_000, 20_009)] + [(4, 4), (10, 1), (None, 7), (2999, 7999)]
+    found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
+    want = {i: 1 for i in [1, 90_000, *range(10, 3000), *range(5000, 8000)]} | {i: 20_000 for i in range(20_000, 20_010)}
+    assert found == want
