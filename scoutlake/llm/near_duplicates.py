@@ -19,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.operators.components import checkpointed, components
+from scoutlake.operators.components import checkpointed, common_keys, components, with_least
 from scoutlake.llm.superminhash import bands, signatures
 from scoutlake.llm.words import WordHashes, shingles, slices, text_bytes
 
@@ -173,9 +173,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = known.groupBy("class").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
     one_each = known.select("class", "bands").dropDuplicates(["class"])
     keyed = one_each.select("class", F.explode("bands").alias("band"))
-    # The smallest class so far under a band key, in ascending order, is the smallest of all.
-    ascending = Window.partitionBy("band").orderBy("class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tied = keyed.select(F.min("class").over(ascending).alias("hub"), "class").where("class <> hub")
+    tied = with_least(keyed, "band", "class", common_keys(keyed, "band")[1]).select("least", "class").where("class <> least")
     groups = checkpointed(components(tied).join(classes.withColumnRenamed("class", "node"), "node")
                           .select(F.col("node").alias("class"), F.col("component").alias("group"), "n", "first_id"))
     texts = docs.join(groups.select("class", F.col("first_id").alias("id")), F.col("doc_id").eqNullSafe(F.col("id")))
