@@ -1,7 +1,8 @@
 """Toxicity of texts from their nearest labelled examples.
 
 Terms are whole words and their first letters, so that inflected forms of a word
-count as well.  Terms that tell toxic from clean examples make up the vocabulary.
+count as well.  Terms that tell toxic from clean examples make up the vocabulary;
+their weights come from their counts over all documents.
 Examples lie in blocks of an inverted index, each with the largest weight of every term
 in it.  A query bounds its cosine with each block by these and scores blocks from the
 highest bound on, until no block left can hold a nearer example: the nearest examples are exact.
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.operators.components import checkpointed
 from scoutlake.llm.words import WORDS_REMEMBERED, text_bytes
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -47,10 +49,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Vocabulary(dict):
     """Numbers of the chosen terms in each word, as a tuple; remembers words."""
 
-    def __init__(self, weights: dict[str, float]):
+    def __init__(self, terms: list[str]):
         super().__init__()
-        self.number = {term: i for i, term in enumerate(weights)}
-        self.idf = np.array(list(weights.values()), np.float32)
+        self.number = {term: i for i, term in enumerate(terms)}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) > WORDS_REMEMBERED:
@@ -59,22 +60,26 @@ class Vocabulary(dict):
         return value
 
     def __reduce__(self):
-        return Vocabulary, (dict(zip(self.number, self.idf.tolist())),)
+        return Vocabulary, (list(self.number),)
 
-    def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and their TF-IDF weights, of unit length."""
+    def count(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the terms in a text and how often each occurs."""
         found = [t for terms in map(self.__getitem__, WORD.findall(text.decode("utf-8", "replace").lower())) if terms for t in terms]
-        terms, n = np.unique(np.array(found, np.int64), return_counts=True)
-        weight = (1 + np.log(n)).astype(np.float32) * self.idf[terms]
-        return terms, weight / max(float(np.sqrt((weight ** 2).sum())), 1e-12)
+        return np.unique(np.array(found, np.int64), return_counts=True)
+
+
+def weights_of(terms: np.ndarray, n: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of a text's terms, of unit length."""
+    weight = (1 + np.log(n)).astype(np.float32) * idf[terms]
+    return weight / max(float(np.sqrt((weight ** 2).sum())), 1e-12)
 
 
 class Examples:
     """Block-max inverted index over labelled examples."""
 
-    def __init__(self, rows: list[tuple[int, int, list[int], list[float]]], terms: int):
-        held = sorted((r for r in rows if r[2]), key=lambda r: (r[2][int(np.argmax(r[3]))], r[0] or 0))
-        empty = [r[1] for r in rows if not r[2]]
+    def __init__(self, rows: list[tuple[int, int, np.ndarray, np.ndarray]], terms: int):
+        held = sorted((r for r in rows if len(r[2])), key=lambda r: (r[2][int(np.argmax(r[3]))], r[0] or 0))
+        empty = [r[1] for r in rows if not len(r[2])]
         toxic = sum(r[1] for r in rows)
         self.prior = (toxic + 0.5) / (len(rows) + 1)
         self.without_terms = (sum(empty) + 0.5) / (len(empty) + 1)
@@ -108,22 +113,24 @@ class Examples:
         return (votes + 0.2 * self.prior) / (float(cosine.sum()) + 0.2), evidence
 
 
-def _vectors(vocabulary: Vocabulary):
+def _counts(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [vocabulary.vector(text) for text in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("toxic"), pa.array([t.tolist() for t, _ in found], pa.list_(pa.int64())),
-                pa.array([w.tolist() for _, w in found], pa.list_(pa.float32()))], ["doc_id", "toxic", "terms", "weights"])
+            found = [vocabulary.count(text) for text in text_bytes(batch.column("text"))]
+            terms, n = (pa.array([x[i] for x in found], pa.list_(pa.int64())) for i in (0, 1))
+            yield batch.drop_columns("text").append_column("terms", terms).append_column("n", n)
     return run
 
 
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, examples = model.value
+        idf, examples = model.value
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            found = [examples.score(*vocabulary.vector(text)) for text in text_bytes(batch.column("text"))]
+            found = []
+            for terms, n in zip(batch.column("terms").to_pylist(), batch.column("n").to_pylist()):
+                terms = np.array(terms, np.int64)
+                found.append(examples.score(terms, weights_of(terms, np.array(n, np.int64), idf)))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([min(1.0, max(0.0, s)) for s, _ in found], pa.float64()),
                 pa.array([e for _, e in found], kind)], ["doc_id", "score", "evidence"])
@@ -135,8 +142,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
 
     ``docs`` needs ``doc_id`` (long) and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1)
     for the documents to learn from.  Other columns are ignored.  Learns from at most
-    ``most_examples`` labelled documents, chosen by the hash of their ids; of repeated
-    ones one counts.  ``most_terms`` bounds the vocabulary.
+    ``most_examples`` labelled documents, chosen by the hash of their ids.  Equal texts are one
+    example with the label that most of them have, toxic on a tie.  ``most_terms`` bounds the vocabulary.
 
     Returns one row per document: ``doc_id``, ``score`` (share of toxic examples among the
     nearest, weighted by cosine and drawn slightly to the overall share) and
@@ -147,7 +154,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
-    examples = docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
+    examples = checkpointed(docs.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
     counted = examples.select("text", "toxic").mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy(
         "term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 3")
     size = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
@@ -156,12 +164,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
     share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
     sure = (F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
     kept = counted.withColumn("sure", sure).where(F.abs("sure") >= LEAST_DEVIATIONS).orderBy(F.desc(F.abs("sure")), "term").limit(most_terms)
-    weights = {r["term"]: float(np.log((clean + toxic) / (r["clean"] + r["toxic"]))) for r in kept.collect()}
-    vocabulary = Vocabulary(weights)
-    rows = examples.select("doc_id", "toxic", "text").mapInArrow(
-        _vectors(vocabulary), "doc_id long, toxic int, terms array<bigint>, weights array<float>").collect()
-    model = spark.sparkContext.broadcast((vocabulary, Examples([tuple(r) for r in rows], len(weights))))
-    return docs.mapInArrow(_score(model), "doc_id long, score double, evidence array<struct<doc_id long, cosine double, toxic int>>")
+    vocabulary = Vocabulary([r["term"] for r in kept.collect()])
+    held = checkpointed(docs.mapInArrow(_counts(vocabulary), "doc_id long, terms array<bigint>, n array<bigint>"))
+    documents = np.ones(len(vocabulary.number))
+    for term, n in held.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+        documents[term] += n
+    idf = np.log((held.count() + 2) / documents).astype(np.float32)
+    labelled = examples.select("doc_id", "toxic", "text").mapInArrow(
+        _counts(vocabulary), "doc_id long, toxic int, terms array<bigint>, n array<bigint>")
+    rows = []
+    for r in labelled.collect():
+        terms = np.array(r["terms"], np.int64)
+        rows.append((r["doc_id"], r["toxic"], terms, weights_of(terms, np.array(r["n"], np.int64), idf)))
+    model = spark.sparkContext.broadcast((idf, Examples(rows, len(idf))))
+    return held.mapInArrow(_score(model), "doc_id long, score double, evidence array<struct<doc_id long, cosine double, toxic int>>")
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from scoutlake.llm import language_model
 from scoutlake.llm.language_id import TRIPLES, LanguageModel, best_labels, identify_languages
 from scoutlake.llm.language_model import score_texts, train
 from scoutlake.llm.packing import filling_plan, pack
-from scoutlake.llm.toxicity import score_toxicity
+from scoutlake.llm.toxicity import Examples, score_toxicity
 
 
 def test_language_model_equals_direct_formula(docs):
@@ -125,6 +125,42 @@ def test_toxicity_on_held_out_rows(docs, spark):
     assert all(e.toxic == 1 for e in got[300].evidence)
 
 
+def test_nearest_examples_equal_full_scan():
+    rnd = np.random.default_rng(4)
+
+    def vector():
+        terms = np.sort(rnd.choice(40, rnd.integers(1, 6), replace=False))
+        weight = rnd.random(len(terms)).astype(np.float32) + 0.1
+        return terms, weight / np.sqrt((weight ** 2).sum())
+
+    rows = [(i, i % 2, *vector()) for i in range(900)] + [(900, 1, np.zeros(0, int), np.zeros(0, np.float32))]
+    examples = Examples(rows, 40)
+    dense = np.zeros((901, 40), np.float32)
+    for i, _, terms, weight in rows:
+        dense[i, terms] = weight
+    for _ in range(200):
+        terms, weight = vector()
+        where, cosine = examples.nearest(terms, weight)
+        every = dense[:, terms] @ weight
+        assert np.allclose(cosine, [c for c in np.sort(every)[::-1][:15] if c > 0], atol=1e-5)
+        assert np.allclose(every[examples.ids[where]], cosine, atol=1e-5)
+
+
+def test_toxicity_of_odd_rows(docs, spark):
+    """Equal texts with different labels, repeated ids, a long text and empty tables; the insult is made up for the test."""
+    rows = [(i, f"mela{i % 7} " + ("grunzok" if i % 3 == 0 else "fiore")) for i in range(240)]
+    odd = [(1000, "grunzok " * 100_000), (0, "another text"), (0, rows[0][1]), (None, "grunzok"), (None, None)]
+    labels = spark.createDataFrame(
+        [(i, int(i % 3 == 0)) for i in range(240)] + [(3, 0), (None, 1), (5, None), (6, 7)], "doc_id long, toxic int")
+    # Few of these short texts differ, so each is given a word of its own.
+    rows = [(i, f"{t} x{chr(97 + i % 26)}{chr(97 + i // 26)}") for i, t in rows]
+    got = score_toxicity(docs(rows + odd), labels).collect()
+    assert len(got) == len(rows) + len(odd)
+    assert all(r.score >= 0.7 for r in got if r.doc_id == 1000) and all(r.score < 0.7 for r in got if r.doc_id == 4)
+    assert score_toxicity(docs(rows).where("false"), labels).count() == 0
+    assert {r.score for r in score_toxicity(docs(odd), labels.where("false")).collect()} == {0.5}
+
+
 def test_fillings_are_gapless_and_few():
     rnd = random.Random(5)
     counts = Counter(rnd.randrange(1, 2049) for _ in range(3000))
