@@ -71,7 +71,8 @@ def components(links: DataFrame) -> DataFrame:
     state, hubs = common_keys(links, "a", "b")
     while True:
         before = state
-        links = checkpointed(_star(_star(links, True, hubs), False, hubs))
+        # The second step reads its links several times, so they are written first.
+        links = checkpointed(_star(checkpointed(_star(links, True, hubs)), False, hubs))
         state, hubs = common_keys(links, "a", "b")
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
